@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optionally signed decimal: digits with an optional fraction, or a bare
-# fraction, each with an optional exponent (``+40``, ``.5``, ``1e2``, ``3.5e1``).
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Infinity, signed or not, in any letter case, long or short spelling.
-INFINITY_PATTERN = r"(?i)^[+-]?inf(inity)?$"
-# Not-a-number in any letter case.
-NAN_PATTERN = r"(?i)^[+-]?nan$"
+# A number as a marks sheet writes it, with optional surrounding white space: an
+# optionally signed decimal (digits with an optional fraction, or a bare fraction,
+# each with an optional exponent: ``+40``, ``.5``, ``1e2``, ``3.5e1``), or an
+# infinity in any letter case.
+NUMBER_PATTERN = r"(?i)^\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|inf(inity)?)\s*$"
+# Not-a-number in any letter case, with optional surrounding white space.
+NAN_PATTERN = r"(?i)^\s*nan\s*$"
+# Empty or white space only.
+BLANK_PATTERN = r"^\s*$"
 # Leading or trailing white space.
 EDGE_SPACE_PATTERN = r"^\s+|\s+$"
 
@@ -41,34 +43,30 @@ def blank_to_null(cell: Column | str) -> Column:
 def is_missing(cell: Column | str) -> Column:
     """True for a null, empty or white-space-only cell."""
     c = _col(cell)
-    return c.isNull() | (trimmed(c) == F.lit(""))
+    return c.isNull() | c.rlike(BLANK_PATTERN)
 
 
 def is_nan_text(cell: Column | str) -> Column:
     """True where the trimmed cell spells NaN (any letter case)."""
-    return F.coalesce(trimmed(cell).rlike(NAN_PATTERN), F.lit(False))
+    return F.coalesce(_col(cell).rlike(NAN_PATTERN), F.lit(False))
 
 
 def is_number_text(cell: Column | str) -> Column:
     """True where the trimmed cell is a signed decimal or an infinity."""
-    t = trimmed(cell)
-    return F.coalesce(t.rlike(DECIMAL_PATTERN) | t.rlike(INFINITY_PATTERN), F.lit(False))
+    return F.coalesce(_col(cell).rlike(NUMBER_PATTERN), F.lit(False))
 
 
 def coerce_mark(cell: Column | str) -> Column:
     """The cell read as a double, or null where it does not spell a number.
 
     Decimals and infinities parse; NaN stays NaN; anything else, blank or
-    null gives null. Never raises, whatever the session's ANSI setting.
+    null gives null. The pattern decides what is a number; the cast then
+    reads it (Spark's cast drops surrounding white space and knows the
+    infinity and NaN spellings). Never raises, whatever the ANSI setting.
     """
-    t = trimmed(cell)
-    sign = F.when(t.startswith("-"), F.lit(-1.0)).otherwise(F.lit(1.0))
-    return (
-        F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-        .when(t.rlike(INFINITY_PATTERN), sign * F.lit(float("inf")))
-        .when(t.rlike(NAN_PATTERN), F.lit(float("nan")))
-        .otherwise(F.lit(None).cast("double"))
-    )
+    c = _col(cell)
+    readable = c.rlike(NUMBER_PATTERN) | c.rlike(NAN_PATTERN)
+    return F.when(readable, c.try_cast("double"))
 
 
 def fill_mark(value: Column | str) -> Column:
