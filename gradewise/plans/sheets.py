@@ -30,6 +30,7 @@ from gradewise.operators.cleaning import (
 )
 from gradewise.sources import sinks
 from gradewise.sources.tables import read_marks
+from gradewise.streaming import incremental
 
 SHEET = ["sheet_id"]
 SUBJECTS = list(MARKS_SUBJECTS)
@@ -349,3 +350,14 @@ def approx_total_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFr
     totals = students.student_totals(cleaned_lines(spark, tables_dir), SUBJECTS)
     return approx.approx_percentiles(totals, SHEET, students.TOTAL)
 
+
+
+def sheet_reports_incremental_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Bring a stored table of sheet reports up to date with every loaded day and
+    return it, with each sheet's latest load time. Rerunning it on the same store
+    folds in only days loaded since the last run."""
+    store = out_dir or session.fresh_dir(spark, "sheet_reports_incremental")
+    incremental.update_sheet_reports(spark, read_marks(spark, tables_dir), store)
+    return incremental.read_sheet_reports(spark, store)
