@@ -176,9 +176,11 @@ def upload_and_analyze_job(spark: SparkSession, tables_dir: str, out_dir: str |
         ),
     ).select("upload_id", "status")
     ok_files = checked.filter(F.col("status") == F.lit("ok")).select("upload_id")
+    # Both outputs read the cleaned rows: store them once in the checkpoint folder
+    # instead of parsing every file twice.
     rows = file_reports.cleaned_rows(
         sheet_text.row_cells(sheet_text.numbered_rows(prepared, ok_files))
-    )
+    ).checkpoint()
     reports = file_reports.file_reports(rows, ["upload_id"])
     result = checked.join(reports, "upload_id", "left").select(
         "upload_id", "status", *file_reports.REPORT_FIELDS
