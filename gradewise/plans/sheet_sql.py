@@ -1,4 +1,4 @@
-"""Reference SQL for the marks-table jobs, in DuckDB's dialect.
+"""Independent SQL for the marks-table jobs, in DuckDB's dialect.
 
 Each constant states, over the stored tables registered as views under their
 own names, what the job of the same name in :mod:`gradewise.plans.sheets`

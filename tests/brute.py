@@ -1,4 +1,4 @@
-"""Plain-Python reference answers for the landing-folder jobs, for small tables.
+"""Plain-Python expected answers for the landing-folder jobs, for small tables.
 
 Files are rebuilt from their stored lines and parsed with the standard library's
 ``csv`` module; reports are computed row by row. Nothing here uses Spark.

@@ -1,4 +1,4 @@
-"""Landing-folder jobs against the plain-Python reference, on small tables."""
+"""Landing-folder jobs against plain-Python expected answers, on small tables."""
 
 from __future__ import annotations
 

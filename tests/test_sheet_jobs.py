@@ -1,4 +1,4 @@
-"""Every marks-table job against its reference SQL, at scale 0.01 and on the odd tables."""
+"""Every marks-table job against its independent SQL, at scale 0.01 and on the odd tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from conftest import data_root, tables
 from frames import assert_same, duck
 from gradewise.plans import sheet_sql, sheets
 
-# (job, reference SQL) pairs: each job returns exactly what its SQL does.
+# (job, SQL) pairs: each job returns exactly what its SQL does.
 PAIRS = [
     ("blank_to_null_job", "BLANK_TO_NULL_SQL"),
     ("coerce_marks_job", "COERCE_MARKS_SQL"),
@@ -54,7 +54,7 @@ def scale(request):
 
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_job_matches_reference_sql(spark, scale, job, sql):
+def test_job_matches_its_sql(spark, scale, job, sql):
     tables_dir, con = scale
     df = getattr(sheets, job)(spark, tables_dir)
     assert_same(df, con, getattr(sheet_sql, sql))
