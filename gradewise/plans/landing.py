@@ -114,9 +114,13 @@ def read_marks_csv_inferred_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _reports_for(prepared: DataFrame, files: DataFrame) -> DataFrame:
-    """Reports of the given files (keyed by ``upload_id``)."""
+    """Reports of the given files (keyed by ``upload_id``).
+
+    The report's two aggregates both read the parsed rows; storing them once in the
+    checkpoint folder keeps Spark from parsing every file twice."""
     rows = sheet_text.row_cells(sheet_text.numbered_rows(prepared, files))
-    return file_reports.file_reports(file_reports.cleaned_rows(rows), ["upload_id"])
+    cleaned = file_reports.cleaned_rows(rows).checkpoint()
+    return file_reports.file_reports(cleaned, ["upload_id"])
 
 
 def _with_reports(status: DataFrame, prepared: DataFrame, keep: list[str]) -> DataFrame:
