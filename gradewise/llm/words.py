@@ -18,7 +18,7 @@ import pyarrow as pa
 BLOCK_BYTES = 4 << 20
 
 _CODES = np.arange(256, dtype=np.uint8)
-_IS_SPACE = (_CODES == 0x20) | ((_CODES >= 0x09) & (_CODES <= 0x0D))
+IS_SPACE = (_CODES == 0x20) | ((_CODES >= 0x09) & (_CODES <= 0x0D))
 _LOWER = np.where((_CODES >= ord("A")) & (_CODES <= ord("Z")), _CODES + 32, _CODES).astype(np.uint8)
 # For n = 0..8, the mask that keeps the first n bytes of a little-endian word.
 _KEEP = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
@@ -125,7 +125,7 @@ def words_of(column: pa.Array, lower: bool = False) -> Iterator[Words]:
         if lower:
             block = _LOWER[block]
         edges = offsets[row:stop + 1] - offsets[row]
-        letters = ~_IS_SPACE[block]
+        letters = ~IS_SPACE[block]
         opens = np.zeros(len(block) + 1, bool)
         opens[edges] = True  # a text begins here, so a word cannot go on
         starts = np.flatnonzero(letters & (opens[:-1] | ~np.concatenate([[False], letters[:-1]])))
