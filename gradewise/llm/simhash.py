@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 BITS = 64
 HEAVIEST = 16  # weight of a term is its bytes, up to this
-# Votes for four bits are summed in one long, 16 bits each. So many terms cannot overflow.
+# Votes for four bits are summed in one long, 16 bits each, of which the highest is spare, as
+# the long has a sign. So many terms cannot overflow.
 LANE = 16
-TERMS_PER_SUM = (2**LANE - 1) // HEAVIEST
+TERMS_PER_SUM = (2 ** (LANE - 1) - 1) // HEAVIEST
 _LANES = sum(1 << (LANE * i) for i in range(BITS // LANE))
 
 _SPACES = " \t\n\v\f\r"
