@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # optionally signed decimal (digits with an optional fraction, or a bare fraction,
 # each with an optional exponent: ``+40``, ``.5``, ``1e2``, ``3.5e1``), or an
 # infinity in any letter case.
-NUMBER_PATTERN = r"(?i)^\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|inf(inity)?)\s*$"
+NUMBER_PATTERN = r"(?i)^\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|infinity)\s*$"
 # Not-a-number in any letter case, with optional surrounding white space.
 NAN_PATTERN = r"(?i)^\s*nan\s*$"
 # Empty or white space only.

@@ -172,13 +172,15 @@ def upload_and_analyze_job(spark: SparkSession, tables_dir: str, out_dir: str |
     report on valid files, and store each report and each accepted file's cleaned
     rows as JSON. Returns the stored reports."""
     out = out_dir or session.fresh_dir(spark, "upload_and_analyze")
-    _, prepared, status = _landing(spark, tables_dir)
-    checked = status.withColumn(
-        "status",
-        F.when(~sheet_text.is_csv_name(F.col("file_name")), F.lit("not_csv")).otherwise(
-            F.col("status")
-        ),
-    ).select("upload_id", "status")
+    uploads, prepared, _ = _landing(spark, tables_dir)
+    named_csv = sheet_text.is_csv_name(F.col("file_name"))
+    landed = uploads.join(
+        prepared.filter("line_no = 1").select("upload_id", F.lit(True).alias("has_lines")), "upload_id", "left"
+    ).filter((F.col("byte_size") == 0) | F.col("has_lines"))
+    rejected = landed.filter(~named_csv).select("upload_id", F.lit("not_csv").alias("status"))
+    accepted = uploads.filter(named_csv)
+    prepared = prepared.join(accepted.select("upload_id"), "upload_id", "left_semi")
+    checked = rejected.union(sheet_text.file_status(accepted, prepared).select("upload_id", "status"))
     ok_files = checked.filter(F.col("status") == F.lit("ok")).select("upload_id")
     # Both outputs read the cleaned rows: store them once in the checkpoint folder
     # instead of parsing every file twice.
@@ -192,7 +194,7 @@ def upload_and_analyze_job(spark: SparkSession, tables_dir: str, out_dir: str |
     sinks.write_json_lines(result, f"{out}/reports")
     records = rows.select(
         "upload_id", "row_no", F.col("key").alias("student"),
-        F.map_from_arrays(F.slice("names", 2, F.size("names")), F.col("marks")).alias("marks"),
+        file_reports.marks_by_name(F.slice("names", 2, F.size("names")), F.col("marks")).alias("marks"),
     )
     sinks.write_json_lines(records, f"{out}/records")
     return spark.read.schema(result.schema).json(f"{out}/reports")

@@ -13,7 +13,7 @@ from __future__ import annotations
 SUBJECTS = ("algebra", "biology", "chemistry", "history", "literature")
 
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INFINITY = r"(?i)^[+-]?inf(inity)?$"
+_INFINITY = r"(?i)^[+-]?infinity$"
 _NAN = r"(?i)^[+-]?nan$"
 
 

@@ -47,6 +47,17 @@ def cleaned_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_marks(marks_lines(spark, tables_dir), SUBJECTS)
 
 
+def cell_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mark cells of each sheet line once, without the student, whose long names need not
+    be moved where no report names anyone."""
+    return distinct_lines(read_marks(spark, tables_dir), [*LINE_KEY, *MARKS_SUBJECTS])
+
+
+def cleaned_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned marks of each sheet line once, without the student."""
+    return clean_marks(cell_lines(spark, tables_dir), SUBJECTS)
+
+
 def cleaned_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned marks with repeated deliveries left in, for statistics repeats cannot change."""
     return clean_marks(read_marks(spark, tables_dir, LINE_COLUMNS), SUBJECTS)
@@ -173,13 +184,13 @@ def subject_highest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subject_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rounded mean mark per sheet and subject, missing marks as 0."""
-    summary = _summary(cleaned_lines(spark, tables_dir), {"mean"})
+    summary = _summary(cleaned_cells(spark, tables_dir), {"mean"})
     return statistics.subject_rows(summary, SHEET, SUBJECTS, {"average": "average"}).drop("position")
 
 
 def subject_pass_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines passing each subject, per sheet."""
-    summary = _summary(cleaned_lines(spark, tables_dir), {"passes"})
+    summary = _summary(cleaned_cells(spark, tables_dir), {"passes"})
     return statistics.subject_rows(summary, SHEET, SUBJECTS, {"pass_count": "pass_count"}).drop(
         "position"
     )
@@ -187,7 +198,7 @@ def subject_pass_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subject_pass_percentage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of lines passing each subject, per sheet, as a rounded percentage."""
-    summary = _summary(cleaned_lines(spark, tables_dir), {"rows", "passes"})
+    summary = _summary(cleaned_cells(spark, tables_dir), {"rows", "passes"})
     return statistics.subject_rows(
         summary, SHEET, SUBJECTS, {"pass_percentage": "pass_percentage"}
     ).drop("position")
@@ -195,25 +206,25 @@ def subject_pass_percentage_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def class_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rounded mean line total per sheet."""
-    summary = _summary(cleaned_lines(spark, tables_dir), {"mean_total"})
+    summary = _summary(cleaned_cells(spark, tables_dir), {"mean_total"})
     return summary.select("sheet_id", statistics.class_columns()["class_average"].alias("class_average"))
 
 
 def total_passed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines passing every subject, per sheet."""
-    summary = _summary(cleaned_lines(spark, tables_dir), {"all_pass"})
+    summary = _summary(cleaned_cells(spark, tables_dir), {"all_pass"})
     return summary.select("sheet_id", F.col("n_all_pass").alias("total_passed"))
 
 
 def total_failed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines failing at least one subject, per sheet."""
-    summary = _summary(cleaned_lines(spark, tables_dir), {"rows", "all_pass"})
+    summary = _summary(cleaned_cells(spark, tables_dir), {"rows", "all_pass"})
     return summary.select("sheet_id", statistics.class_columns()["total_failed"].alias("total_failed"))
 
 
 def overall_pass_percentage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of lines passing every subject, per sheet, as a rounded percentage."""
-    summary = _summary(cleaned_lines(spark, tables_dir), {"rows", "all_pass"})
+    summary = _summary(cleaned_cells(spark, tables_dir), {"rows", "all_pass"})
     return summary.select(
         "sheet_id",
         statistics.class_columns()["overall_pass_percentage"].alias("overall_pass_percentage"),
@@ -249,7 +260,7 @@ def class_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subject_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per sheet and subject: position, highest, average, pass count and rate."""
-    summary = _summary(cleaned_lines(spark, tables_dir), SUBJECT_PARTS)
+    summary = _summary(cleaned_cells(spark, tables_dir), SUBJECT_PARTS)
     return statistics.subject_rows(summary, SHEET, SUBJECTS, SUBJECT_FIELDS)
 
 
@@ -305,7 +316,7 @@ def whole_table_class_summary_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def whole_table_subject_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per subject over every line of every sheet."""
-    summary = _summary(cleaned_lines(spark, tables_dir), SUBJECT_PARTS, group=[])
+    summary = _summary(cleaned_cells(spark, tables_dir), SUBJECT_PARTS, group=[])
     return statistics.subject_rows(summary, [], SUBJECTS, SUBJECT_FIELDS)
 
 
@@ -314,18 +325,18 @@ def whole_table_subject_summary_job(spark: SparkSession, tables_dir: str) -> Dat
 
 def failed_subject_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sheet, lines failing exactly 0 to 5 subjects."""
-    return quality.failed_subject_histogram(cleaned_lines(spark, tables_dir), SHEET, SUBJECTS)
+    return quality.failed_subject_histogram(cleaned_cells(spark, tables_dir), SHEET, SUBJECTS)
 
 
 def pass_mark_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sheet, lines passing every subject at pass marks 0, 5, ..., 100."""
-    return quality.pass_mark_sweep(cleaned_lines(spark, tables_dir), SHEET, SUBJECTS)
+    return quality.pass_mark_sweep(cleaned_cells(spark, tables_dir), SHEET, SUBJECTS)
 
 
 def cell_quality_by_subject_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sheet and subject, counts of number, missing, NaN and text cells, and
     numbers outside 0 to 100."""
-    return quality.cell_quality(marks_lines(spark, tables_dir), SHEET, SUBJECTS)
+    return quality.cell_quality(cell_lines(spark, tables_dir), SHEET, SUBJECTS)
 
 
 def duplicate_student_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -342,12 +353,12 @@ def approx_distinct_students_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_subject_median_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated median cleaned mark per sheet and subject."""
-    return approx.approx_medians(cleaned_lines(spark, tables_dir), SHEET, SUBJECTS)
+    return approx.approx_medians(cleaned_cells(spark, tables_dir), SHEET, SUBJECTS)
 
 
 def approx_total_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated 10th to 90th percentiles of line totals per sheet."""
-    totals = students.student_totals(cleaned_lines(spark, tables_dir), SUBJECTS)
+    totals = students.student_totals(cleaned_cells(spark, tables_dir), SUBJECTS)
     return approx.approx_percentiles(totals, SHEET, students.TOTAL)
 
 

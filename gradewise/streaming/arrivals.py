@@ -6,18 +6,16 @@ A text file stream reads each new file whole (uploads are bounded in size by the
 upload service) and, per micro-batch, splits it into lines and analyses it with
 its own header, exactly as the batch jobs read stored lines.
 
-A path (folder and file name) is reported once: for the earliest upload under it
-whose file is a valid sheet. Each micro-batch keeps the earliest valid upload per
-path among its files, drops paths reported by earlier batches, and stores the
-rest as its own version of the report table. A replayed batch overwrites its own
-version and sees the same earlier versions, so it reports the same files again;
-after a restart the file source's log in the checkpoint skips files already
-processed. Nothing accumulates across files.
+Each micro-batch stores the reports of its valid files, by upload, as its own version
+of the report table; a replayed batch overwrites its own version, and after a restart
+the file source's log in the checkpoint skips files already processed. The uploads table
+is not needed until reports are read: then a path (folder and file name) gets the report
+of the earliest upload under it whose file is a valid sheet, so it does not matter
+whether a file or its row in the uploads table comes first.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +26,9 @@ from gradewise.sources import sheet_text, sinks
 PATH = ["folder", "file_name"]
 # Files read per micro-batch.
 FILES_PER_BATCH = 64
+# Files count as new whatever their modification time; by default Spark passes over those a
+# week older than the newest one seen.
+MAX_FILE_AGE = "36500d"
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -37,32 +38,28 @@ def file_lines(files: DataFrame) -> DataFrame:
     ).select("upload_id", (F.col("pos") + F.lit(1)).cast("int").alias("line_no"), "line")
 
 
-def reports_of_batch(files: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Reports of the valid files among ``files``, the earliest valid upload per path."""
+def reports_of_batch(files: DataFrame) -> DataFrame:
+    """The report of every valid sheet among ``files``, by ``upload_id``."""
     prepared = sheet_text.prepared_lines(file_lines(files))
-    arrived = uploads.join(files.select("upload_id"), "upload_id", "left_semi")
-    status = sheet_text.file_status(arrived, prepared)
-    ok = status.filter(F.col("status") == F.lit("ok"))
-    first = ok.groupBy(*PATH).agg(
-        F.min(F.struct("modified_at", "upload_id")).alias("first")
-    ).select(*PATH, F.col("first.upload_id").alias("upload_id"))
-    rows = sheet_text.row_cells(sheet_text.numbered_rows(prepared, first))
-    return file_reports.file_reports(file_reports.cleaned_rows(rows), [*PATH, "upload_id"])
+    arrived = files.select("upload_id", F.octet_length("value").alias("byte_size"))
+    valid = sheet_text.file_status(arrived, prepared).filter(F.col("status") == F.lit("ok")).select("upload_id")
+    rows = sheet_text.row_cells(sheet_text.numbered_rows(prepared, valid))
+    return file_reports.file_reports(file_reports.cleaned_rows(rows), ["upload_id"])
 
 
 def start_arrival_reports(
     spark: SparkSession,
     landing_dir: str,
-    uploads: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream reporting each new valid file of ``landing_dir`` once per path."""
+    """Start the stream that reports on each new valid file of ``landing_dir``."""
     stream = (
         spark.readStream.format("text")
         .option("wholetext", True)
         .option("maxFilesPerTrigger", FILES_PER_BATCH)
+        .option("maxFileAge", MAX_FILE_AGE)
         .option("pathGlobFilter", "*.csv")
         .load(landing_dir)
         .select(
@@ -74,23 +71,18 @@ def start_arrival_reports(
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        reports = reports_of_batch(batch, uploads)
-        try:
-            earlier = (
-                spark.read.parquet(out_dir)
-                .filter(F.col(sinks.VERSION) < F.lit(batch_id))
-                .select(*PATH)
-            )
-            reports = reports.join(earlier, PATH, "left_anti")
-        except AnalysisException:
-            pass
-        sinks.write_version(reports, out_dir, batch_id)
+        sinks.write_version(reports_of_batch(batch), out_dir, batch_id)
 
     writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_arrival_reports(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every stored report, one per path."""
-    return spark.read.parquet(out_dir).drop(sinks.VERSION)
+def read_arrival_reports(spark: SparkSession, out_dir: str, uploads: DataFrame) -> DataFrame:
+    """One report per path of ``uploads``: that of its earliest upload with a valid sheet."""
+    reports = spark.read.parquet(out_dir).drop(sinks.VERSION)
+    first = (
+        uploads.select(*PATH, "modified_at", "upload_id").join(reports.select("upload_id"), "upload_id", "left_semi")
+        .groupBy(*PATH).agg(F.min(F.struct("modified_at", "upload_id")).alias("first"))
+        .select(*PATH, F.col("first.upload_id").alias("upload_id")))
+    return first.join(reports, "upload_id").select(*PATH, *reports.columns)

@@ -1,7 +1,8 @@
 """Sheet reports kept current while marks rows stream in.
 
-The stream removes repeated deliveries with ``dropDuplicatesWithinWatermark``
-on the line key (state kept for the lateness bound only), folds the rows into
+The stream removes repeated deliveries by line key, however late they come (the keys
+seen are kept as state, for which the RocksDB state store is the right one at scale),
+folds the rows into
 a per-sheet aggregation state held by Structured Streaming in its checkpoint,
 and in update mode writes each micro-batch's changed sheets as one version of
 a keyed table. A restart resumes from the checkpoint: committed batches are not
@@ -23,15 +24,15 @@ from gradewise.operators.statistics import report_aggregates, report_columns
 from gradewise.sources import sinks
 
 SUBJECTS = list(MARKS_SUBJECTS)
-# Rows of a sheet load up to 45 days after its file was written.
-LATENESS = "45 days"
 SHEET_KEY = ["sheet_id"]
 
 
-def _cleaned_stream(marks_stream: DataFrame, lateness: str) -> DataFrame:
-    rows = marks_stream.withWatermark("loaded_at", lateness).dropDuplicatesWithinWatermark(
-        ["sheet_id", "line_no"]
-    )
+def _cleaned_stream(marks_stream: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Cleaned rows, each line once; with ``lateness`` rows later than that are dropped."""
+    key = ["sheet_id", "line_no"]
+    rows = (
+        marks_stream.dropDuplicates(key) if lateness is None
+        else marks_stream.withWatermark("loaded_at", lateness).dropDuplicatesWithinWatermark(key))
     return clean_marks(
         rows.select("sheet_id", "line_no", "student", *SUBJECTS, "loaded_at"), SUBJECTS
     )
@@ -41,7 +42,6 @@ def start_sheet_report_stream(
     marks_stream: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    lateness: str = LATENESS,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream that keeps every sheet's report current in ``out_dir``.
@@ -49,7 +49,7 @@ def start_sheet_report_stream(
     ``marks_stream`` is a streaming DataFrame with the marks table's columns. With
     ``available_now`` the query processes what is there and stops; otherwise it
     runs until stopped."""
-    state = _cleaned_stream(marks_stream, lateness).groupBy("sheet_id").agg(
+    state = _cleaned_stream(marks_stream).groupBy("sheet_id").agg(
         *report_aggregates(SUBJECTS, "student")
     )
 

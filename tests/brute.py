@@ -14,7 +14,7 @@ import re
 import pyarrow.parquet as pq
 
 DECIMAL = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-INFINITY = re.compile(r"^[+-]?inf(inity)?$", re.IGNORECASE)
+INFINITY = re.compile(r"^[+-]?infinity$", re.IGNORECASE)
 
 
 def load(tables_dir: str, name: str) -> list[dict]:

@@ -37,7 +37,7 @@ def test_round2_agrees_with_python_on_many_halves(spark):
 CELLS = [
     (" 42 ", 42.0, "number"), ("+40", 40.0, "number"), (".5", 0.5, "number"),
     ("1e2", 100.0, "number"), ("3.5e1", 35.0, "number"), ("-5", -5.0, "number"),
-    ("Infinity", math.inf, "number"), ("-inf", -math.inf, "number"), ("NaN", "nan", "nan"),
+    ("Infinity", math.inf, "number"), ("-infinity", -math.inf, "number"), ("-inf", None, "text"), ("NaN", "nan", "nan"),
     ("nan", "nan", "nan"), ("AB", None, "text"), ("85%", None, "text"), ("1,000", None, "text"),
     ("12d", None, "text"), ("0x1p3", None, "text"), ("-", None, "text"), ("N/A", None, "text"),
     ("", None, "missing"), ("   ", None, "missing"), (None, None, "missing"),
