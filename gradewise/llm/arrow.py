@@ -18,19 +18,22 @@ def map_texts(
     id_col: str,
     text_col: str,
     columns: str,
-    rows: Callable[[pa.Array, pa.Array], Iterator[list]],
+    rows: Callable[[pa.Array, pa.Array], Iterator[list]] | None = None,
+    start: Callable[[], Callable[[pa.Array, pa.Array], Iterator[list]]] | None = None,
 ) -> DataFrame:
     """Make rows from texts with ``rows(ids, texts)``, which yields lists of columns.
 
     The result has ``id_col`` and then ``columns`` (a DDL string); other columns of
-    ``df`` are not read. ``rows`` runs inside tasks and keeps at most a batch in memory.
+    ``df`` are not read. ``rows`` runs inside tasks and keeps at most a batch in memory. If it
+    needs something for a whole task, ``start`` makes it; both are let go with the task.
     """
     schema = T.StructType([df.schema[id_col], *T.StructType.fromDDL(columns)])
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make = start() if start else rows
         for batch in batches:
-            for made in rows(batch.column(0), batch.column(1)):
+            for made in make(batch.column(0), batch.column(1)):
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in made], names=names)
 
     source = df.select(F.col(id_col), F.col(text_col).cast("string").alias("_text"))

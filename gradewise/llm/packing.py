@@ -9,11 +9,11 @@ among the pieces of equal length.
 
 from __future__ import annotations
 
-import functools
 import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -29,7 +29,8 @@ from gradewise.llm.arrow import map_texts
 from gradewise.llm.span_table import SpanTable
 from gradewise.llm.words import ranges, words_of
 
-POOL_TOKENS = 12 << 20  # token ids of known words that a worker keeps
+POOL_TOKENS = 6 << 20  # token ids of known words that a task keeps
+WORDS_PER_CALL = 10_000  # new words the tokenizer gets at once; it needs much memory for each
 RANK_GROUP_ROWS = 100_000  # pieces of one length that one sort takes, about
 
 
@@ -50,12 +51,16 @@ class WordTokenizer:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.spans = SpanTable(22)
+        self.spans = SpanTable(21)
         self.pool = np.zeros(POOL_TOKENS, np.uint32)
         self.used = 0
 
     def _encode(self, words: list[bytes]) -> np.ndarray:
         """Adds the words' ids to the pool; returns start and length in one number each."""
+        parts = [self._encode_some(words[i:i + WORDS_PER_CALL]) for i in range(0, len(words), WORDS_PER_CALL)]
+        return np.concatenate(parts)
+
+    def _encode_some(self, words: list[bytes]) -> np.ndarray:
         out = self.tokenizer.encode(
             [w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(out.ids, np.uint32)
@@ -92,11 +97,6 @@ class WordTokenizer:
             yield w.row0, ids, ends
 
 
-@functools.lru_cache(maxsize=2)
-def _tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
-
-
 def token_pieces(
     df: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0, keep_ids: bool = False,
     id_col: str = "doc_id", text_col: str = "text",
@@ -109,8 +109,8 @@ def token_pieces(
     Repeated rows and null ids give their own pieces.
     """
 
-    def rows(keys: pa.Array, texts: pa.Array) -> Iterator[list]:
-        for row0, ids, ends in _tokenizer(tokenizer_path).encode(texts):
+    def rows(tokenizer: WordTokenizer, keys: pa.Array, texts: pa.Array) -> Iterator[list]:
+        for row0, ids, ends in tokenizer.encode(texts):
             at, piece, start, length, crc, kept = [], [], [], [], [], []
             begin = 0
             for d, end in enumerate(ends.tolist()):
@@ -129,7 +129,7 @@ def token_pieces(
                    *([pa.array(kept, pa.list_(pa.int32()))] if keep_ids else [])]
 
     columns = "piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
-    return map_texts(df, id_col, text_col, columns, rows)
+    return map_texts(df, id_col, text_col, columns, start=lambda: partial(rows, WordTokenizer(tokenizer_path)))
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> pd.DataFrame:
