@@ -8,11 +8,11 @@ Special strings of the tokenizer file count as one token each, as its library do
 
 from __future__ import annotations
 
-import functools
 import heapq
 import json
 import os
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from gradewise.llm.words import words_of
 # The split pattern of byte-level BPE vocabularies with contractions.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-KNOWN_PIECES = 200_000  # pieces whose counts a worker remembers
+KNOWN_PIECES = 200_000  # pieces whose counts a task remembers
 _DEPENDS = -1  # the count of this span depends on what follows it
 
 
@@ -140,11 +140,6 @@ class BytePairCounter:
         return counts
 
 
-@functools.lru_cache(maxsize=2)
-def _counter(path: str) -> BytePairCounter:
-    return BytePairCounter(path)
-
-
 def count_tokens(
     df: DataFrame, tokenizer_path: str, limit: int = 1024, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -155,13 +150,15 @@ def count_tokens(
     columns are ignored. ``tokenizer_path`` must be readable on every executor.
     """
 
-    def rows(ids: pa.Array, texts: pa.Array) -> Iterator[list]:
+    def rows(counter: BytePairCounter, ids: pa.Array, texts: pa.Array) -> Iterator[list]:
         texts = texts.fill_null("")
-        tokens = _counter(tokenizer_path).count_texts(texts)
+        tokens = counter.count_texts(texts)
         n_bytes = pc.binary_length(texts).cast(pa.int64())
         yield [ids, n_bytes, tokens, tokens > limit]
 
-    return map_texts(df, id_col, text_col, "n_bytes long, n_tokens long, over_limit boolean", rows)
+    return map_texts(
+        df, id_col, text_col, "n_bytes long, n_tokens long, over_limit boolean",
+        start=lambda: partial(rows, BytePairCounter(tokenizer_path)))
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
