@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gradewise.llm.arrow import map_texts
 from gradewise.llm.words import Words, long_span_hashes, mix, per_text, window_hashes, windows_within, words_of
 
 FIT_ROWS = 4000  # labelled rows of each quality that fitting reads, at most
@@ -251,6 +252,15 @@ def train_quality_model(
     return fit_quality_model({c: rows[c].to_numpy() for c in (*COUNTS, *_EXTRA)}, rows["_quality"].to_numpy())
 
 
+def _verdicts(texts: pa.Array, model: QualityModel) -> list[pa.Array]:
+    """The fields of :func:`quality_verdict` for each text."""
+    s = _statistics(texts)
+    failed = fails_base(s["n_words"], s["n_repeat_words"])
+    paths = model.path_lengths(s)
+    counts = [pa.array(s[c], pa.int64()) for c in COUNTS]
+    return [*counts, pa.array(failed), pa.array(~failed & (paths >= model.shortest)), pa.array(paths)]
+
+
 def quality_verdict(text: Column, model: QualityModel) -> Column:
     """A struct of the counts, ``base_failed``, ``kept`` and ``path_length`` of a text.
 
@@ -260,13 +270,7 @@ def quality_verdict(text: Column, model: QualityModel) -> Column:
 
     @F.arrow_udf(_VERDICT)
     def verdict(texts: pa.Array) -> pa.Array:
-        s = _statistics(texts)
-        failed = fails_base(s["n_words"], s["n_repeat_words"])
-        paths = model.path_lengths(s)
-        columns = [pa.array(s[c], pa.int64()) for c in COUNTS]
-        return pa.StructArray.from_arrays(
-            [*columns, pa.array(failed), pa.array(~failed & (paths >= model.shortest)), pa.array(paths)],
-            _VERDICT.names)
+        return pa.StructArray.from_arrays(_verdicts(texts, model), _VERDICT.names)
 
     return verdict(text.cast("string"))
 
@@ -278,8 +282,8 @@ def judge_quality(
 
     Repeated rows and null ids are judged like any other; other columns are ignored.
     """
-    judged = df.select(F.col(id_col), quality_verdict(F.col(text_col), model).alias("_verdict"))
-    return judged.select(id_col, "_verdict.*")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in _VERDICT)
+    return map_texts(df, id_col, text_col, columns, lambda ids, texts: iter([[ids, *_verdicts(texts, model)]]))
 
 
 def keep_good(df: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
