@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gradewise import session
 from gradewise.operators import file_reports, latest
+from gradewise.operators.statistics import DEFAULT_PASS_MARK
 from gradewise.plans import sheets
 from gradewise.sources import sheet_text, sinks
 from gradewise.sources.tables import read_requests, read_sheet_lines, read_uploads
@@ -35,7 +36,8 @@ def list_mark_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eligible(read_uploads(spark, tables_dir)).select(*UPLOAD_COLUMNS)
 
 
-def _landing(spark: SparkSession, tables_dir: str):
+def read_landing(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All uploads, the prepared lines of their files, and the landing set with each status."""
     uploads = read_uploads(spark, tables_dir)
     prepared = sheet_text.prepared_lines(read_sheet_lines(spark, tables_dir))
     status = sheet_text.file_status(uploads, prepared)
@@ -45,13 +47,13 @@ def _landing(spark: SparkSession, tables_dir: str):
 def validate_marks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of each landing upload with a CSV name: empty_file, no_rows,
     no_subjects or ok, checked in that order."""
-    _, _, status = _landing(spark, tables_dir)
+    _, _, status = read_landing(spark, tables_dir)
     return status.filter(sheet_text.is_csv_name(F.col("file_name"))).select("upload_id", "status")
 
 
 def sheet_subjects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header columns of each eligible landing file: position, name and role."""
-    uploads, prepared, _ = _landing(spark, tables_dir)
+    uploads, prepared, _ = read_landing(spark, tables_dir)
     heads = sheet_text.headers(prepared).join(
         eligible(uploads).select("upload_id"), "upload_id", "left_semi"
     )
@@ -67,7 +69,7 @@ def sheet_subjects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_marks_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells of every eligible landing file as text: one row per data row and column."""
-    uploads, prepared, _ = _landing(spark, tables_dir)
+    uploads, prepared, _ = read_landing(spark, tables_dir)
     rows = sheet_text.numbered_rows(prepared, eligible(uploads).select("upload_id"))
     return sheet_text.long_cells(rows, ["upload_id"]).select(
         "upload_id", "row_no", "position", "column_name", "cell"
@@ -113,27 +115,27 @@ def read_marks_csv_inferred_job(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-def _reports_for(prepared: DataFrame, files: DataFrame) -> DataFrame:
+def _reports_for(prepared: DataFrame, files: DataFrame, pass_mark: float) -> DataFrame:
     """Reports of the given files (keyed by ``upload_id``).
 
     The report's two aggregates both read the parsed rows; storing them once in the
     checkpoint folder keeps Spark from parsing every file twice."""
     rows = sheet_text.row_cells(sheet_text.numbered_rows(prepared, files))
-    cleaned = file_reports.cleaned_rows(rows).checkpoint()
-    return file_reports.file_reports(cleaned, ["upload_id"])
+    cleaned = file_reports.cleaned_rows(rows, pass_mark).checkpoint()
+    return file_reports.file_reports(cleaned, ["upload_id"], pass_mark)
 
 
-def _with_reports(status: DataFrame, prepared: DataFrame, keep: list[str]) -> DataFrame:
+def _with_reports(status: DataFrame, prepared: DataFrame, keep: list[str], pass_mark: float) -> DataFrame:
     """``status`` rows with report columns, filled only where the status is ok."""
     ok_files = status.filter(F.col("status") == F.lit("ok")).select("upload_id").distinct()
-    reports = _reports_for(prepared, ok_files)
+    reports = _reports_for(prepared, ok_files, pass_mark)
     joined = status.join(reports, "upload_id", "left")
     return joined.select(*keep, "status", *file_reports.REPORT_FIELDS)
 
 
 def read_latest_marks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells of each folder's newest eligible landing file, with the folder."""
-    uploads, prepared, status = _landing(spark, tables_dir)
+    uploads, prepared, status = read_landing(spark, tables_dir)
     candidates = eligible(status).select("upload_id", "folder", "file_name", "modified_at")
     newest = latest.newest_per_group(candidates, ["folder"], NEWEST).select("upload_id", "folder")
     rows = sheet_text.numbered_rows(prepared, newest)
@@ -142,18 +144,22 @@ def read_latest_marks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def analyze_latest_in_folder_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def analyze_latest_in_folder_job(
+    spark: SparkSession, tables_dir: str, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
     """For each folder, the status and report of its newest eligible landing file."""
-    _, prepared, status = _landing(spark, tables_dir)
+    _, prepared, status = read_landing(spark, tables_dir)
     candidates = eligible(status).select("upload_id", "folder", "file_name", "modified_at", "status")
     newest = latest.newest_per_group(candidates, ["folder"], NEWEST)
-    return _with_reports(newest, prepared, ["folder", "upload_id"])
+    return _with_reports(newest, prepared, ["folder", "upload_id"], pass_mark)
 
 
-def analyze_on_request_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def analyze_on_request_job(
+    spark: SparkSession, tables_dir: str, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
     """For each analyse request, the newest eligible landing file of its folder at
     request time, with its status and report; ``no_files`` when there is none."""
-    _, prepared, status = _landing(spark, tables_dir)
+    _, prepared, status = read_landing(spark, tables_dir)
     candidates = eligible(status).select("upload_id", "folder", "file_name", "modified_at")
     requests = read_requests(spark, tables_dir)
     chosen = latest.latest_as_of(
@@ -164,15 +170,17 @@ def analyze_on_request_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "upload_id",
         F.coalesce(F.col("status"), F.lit("no_files")).alias("status"),
     )
-    return _with_reports(with_status, prepared, ["request_id", "upload_id"])
+    return _with_reports(with_status, prepared, ["request_id", "upload_id"], pass_mark)
 
 
-def upload_and_analyze_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def upload_and_analyze_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
     """Every landing upload: reject non-CSV names before reading, validate the rest,
     report on valid files, and store each report and each accepted file's cleaned
     rows as JSON. Returns the stored reports."""
     out = out_dir or session.fresh_dir(spark, "upload_and_analyze")
-    uploads, prepared, _ = _landing(spark, tables_dir)
+    uploads, prepared, _ = read_landing(spark, tables_dir)
     named_csv = sheet_text.is_csv_name(F.col("file_name"))
     landed = uploads.join(
         prepared.filter("line_no = 1").select("upload_id", F.lit(True).alias("has_lines")), "upload_id", "left"
@@ -185,9 +193,9 @@ def upload_and_analyze_job(spark: SparkSession, tables_dir: str, out_dir: str |
     # Both outputs read the cleaned rows: store them once in the checkpoint folder
     # instead of parsing every file twice.
     rows = file_reports.cleaned_rows(
-        sheet_text.row_cells(sheet_text.numbered_rows(prepared, ok_files))
+        sheet_text.row_cells(sheet_text.numbered_rows(prepared, ok_files)), pass_mark
     ).checkpoint()
-    reports = file_reports.file_reports(rows, ["upload_id"])
+    reports = file_reports.file_reports(rows, ["upload_id"], pass_mark)
     result = checked.join(reports, "upload_id", "left").select(
         "upload_id", "status", *file_reports.REPORT_FIELDS
     )
@@ -224,12 +232,14 @@ def current_uploads_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return merge_uploads(spark, out, read_uploads(spark, tables_dir), 0)
 
 
-def current_sheet_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_sheet_reports_job(
+    spark: SparkSession, tables_dir: str, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
     """Reports of loaded sheets that are still the current file of their folder and name."""
     current = current_uploads(read_uploads(spark, tables_dir)).select(
         F.col("upload_id").alias("sheet_id"), "folder", "file_name"
     )
-    reports = sheets.sheet_reports(spark, tables_dir)
+    reports = sheets.sheet_reports(spark, tables_dir, pass_mark)
     return reports.join(current, "sheet_id").select(
         "sheet_id", "folder", "file_name", *file_reports.REPORT_FIELDS
     )

@@ -279,3 +279,46 @@ PASS_MARK_SWEEP_SQL = (
     + _pct("count(*) FILTER (WHERE lowest >= p.m)", "count(*)")
     + " AS pass_percentage FROM per_row CROSS JOIN range(0, 101, 5) p(m) GROUP BY sheet_id, p.m"
 )
+
+# Class sheets that are uploaded again, and report cards -----------------------
+
+_CLASS = (
+    "WITH lines AS (SELECT upload_id, line_no, student, " + ", ".join(f"{_clean(s)} AS {s}" for s in SUBJECTS)
+    + f" FROM (SELECT DISTINCT upload_id, line_no, student, {_COLS} FROM class_marks)), "
+    "pairs AS (SELECT * FROM (SELECT *, lag(upload_id) OVER (PARTITION BY folder, file_name ORDER BY modified_at, upload_id) "
+    "AS previous_upload_id FROM class_uploads WHERE upload_id IN (SELECT upload_id FROM class_marks)) "
+    "WHERE previous_upload_id IS NOT NULL), "
+    "marks_of AS (SELECT *, rank() OVER (PARTITION BY upload_id, subject ORDER BY mark DESC) AS r, "
+    "count(*) OVER (PARTITION BY upload_id, subject, student) AS n FROM ("
+    + _per_subject("upload_id, student, '{s}' AS subject, {s} AS mark", "lines", "")
+    + ")), named AS (SELECT * FROM marks_of WHERE student <> '') "
+)
+
+SUBJECT_RANK_CHANGES_SQL = _CLASS + """
+SELECT folder, file_name, p.upload_id, previous_upload_id, a.student, a.subject,
+       b.r AS previous_rank, a.r AS rank, b.r - a.r AS rank_change
+FROM pairs p JOIN named a ON a.upload_id = p.upload_id AND a.n = 1
+JOIN named b ON b.upload_id = previous_upload_id AND b.student = a.student AND b.subject = a.subject AND b.n = 1
+"""
+
+SHEET_CHANGE_LOG_SQL = _CLASS + """
+SELECT p.upload_id, previous_upload_id, a.student, a.subject,
+       CASE WHEN b.n IS NULL THEN 'added' ELSE 'altered' END AS change, b.mark AS old_mark, a.mark AS new_mark
+FROM pairs p JOIN named a ON a.upload_id = p.upload_id AND a.n = 1
+LEFT JOIN named b ON b.upload_id = previous_upload_id AND b.student = a.student AND b.subject = a.subject
+WHERE b.n IS NULL OR (b.n = 1 AND a.mark <> b.mark)
+UNION ALL
+SELECT p.upload_id, previous_upload_id, b.student, b.subject, 'removed', b.mark, NULL
+FROM pairs p JOIN named b ON b.upload_id = previous_upload_id AND b.n = 1
+ANTI JOIN named a ON a.upload_id = p.upload_id AND a.student = b.student AND a.subject = b.subject
+"""
+
+_CARD_SUBJECTS = ", ".join(
+    f"{{'subject': '{s}', 'mark': {s}, 'passed': {s} >= 35, 'highest': max({s}) OVER sheet, "
+    f"'average': {_round2(f'avg({s}) OVER sheet')}}}" for s in SUBJECTS)
+REPORT_CARDS_SQL = _WITH + f"""
+SELECT sheet_id, line_no, student, {_TOTAL} AS overall_marks,
+       rank() OVER (PARTITION BY sheet_id ORDER BY {_TOTAL} DESC) AS rank, count(*) OVER sheet AS total_students,
+       {" AND ".join(f"{s} >= 35" for s in SUBJECTS)} AS passed, [{_CARD_SUBJECTS}] AS subjects
+FROM clean WINDOW sheet AS (PARTITION BY sheet_id)
+"""

@@ -28,6 +28,7 @@ from gradewise.operators.cleaning import (
     deduplicate_marks,
     distinct_lines,
 )
+from gradewise.operators.statistics import DEFAULT_PASS_MARK
 from gradewise.sources import sinks
 from gradewise.sources.tables import read_marks
 from gradewise.streaming import incremental
@@ -63,8 +64,8 @@ def cleaned_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_marks(read_marks(spark, tables_dir, LINE_COLUMNS), SUBJECTS)
 
 
-def _summary(df: DataFrame, parts: set[str], group=SHEET) -> DataFrame:
-    return statistics.summarise(df, group, SUBJECTS, "student", parts=parts)
+def _summary(df: DataFrame, parts: set[str], group=SHEET, pass_mark: float = DEFAULT_PASS_MARK) -> DataFrame:
+    return statistics.summarise(df, group, SUBJECTS, "student", pass_mark, parts)
 
 
 # Row-level jobs -------------------------------------------------------------
@@ -90,20 +91,26 @@ def student_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return students.student_totals(cleaned_lines(spark, tables_dir), SUBJECTS)
 
 
-def subject_pass_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def subject_pass_flags_job(
+    spark: SparkSession, tables_dir: str, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
     """Cleaned lines with each mark replaced by whether it reaches 35."""
-    return students.subject_pass_flags(cleaned_lines(spark, tables_dir), SUBJECTS)
+    return students.subject_pass_flags(cleaned_lines(spark, tables_dir), SUBJECTS, pass_mark)
 
 
-def passed_students_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def passed_students_job(
+    spark: SparkSession, tables_dir: str, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
     """Cleaned lines passing all five subjects."""
-    return students.passed_students(cleaned_lines(spark, tables_dir), SUBJECTS)
+    return students.passed_students(cleaned_lines(spark, tables_dir), SUBJECTS, pass_mark)
 
 
-def failed_students_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def failed_students_job(
+    spark: SparkSession, tables_dir: str, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
     """Cleaned lines failing at least one subject, with the subjects failed."""
     return students.failed_students(
-        cleaned_lines(spark, tables_dir), [*LINE_KEY, "student"], SUBJECTS
+        cleaned_lines(spark, tables_dir), [*LINE_KEY, "student"], SUBJECTS, pass_mark
     )
 
 
@@ -112,12 +119,14 @@ def marks_long_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return students.marks_long(cleaned_lines(spark, tables_dir), [*LINE_KEY, "student"], SUBJECTS)
 
 
-def subject_failures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def subject_failures_job(
+    spark: SparkSession, tables_dir: str, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
     """Per sheet and subject, the lines below the pass mark with their mark."""
     long_marks = students.marks_long(
         cleaned_lines(spark, tables_dir), [*LINE_KEY, "student"], SUBJECTS
     )
-    return students.subject_failures(long_marks).select(
+    return students.subject_failures(long_marks, pass_mark).select(
         "sheet_id", "subject", "line_no", "student", "mark"
     )
 
@@ -188,17 +197,21 @@ def subject_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statistics.subject_rows(summary, SHEET, SUBJECTS, {"average": "average"}).drop("position")
 
 
-def subject_pass_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def subject_pass_count_job(
+    spark: SparkSession, tables_dir: str, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
     """Lines passing each subject, per sheet."""
-    summary = _summary(cleaned_cells(spark, tables_dir), {"passes"})
+    summary = _summary(cleaned_cells(spark, tables_dir), {"passes"}, pass_mark=pass_mark)
     return statistics.subject_rows(summary, SHEET, SUBJECTS, {"pass_count": "pass_count"}).drop(
         "position"
     )
 
 
-def subject_pass_percentage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def subject_pass_percentage_job(
+    spark: SparkSession, tables_dir: str, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
     """Share of lines passing each subject, per sheet, as a rounded percentage."""
-    summary = _summary(cleaned_cells(spark, tables_dir), {"rows", "passes"})
+    summary = _summary(cleaned_cells(spark, tables_dir), {"rows", "passes"}, pass_mark=pass_mark)
     return statistics.subject_rows(
         summary, SHEET, SUBJECTS, {"pass_percentage": "pass_percentage"}
     ).drop("position")
@@ -210,21 +223,27 @@ def class_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.select("sheet_id", statistics.class_columns()["class_average"].alias("class_average"))
 
 
-def total_passed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def total_passed_job(
+    spark: SparkSession, tables_dir: str, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
     """Lines passing every subject, per sheet."""
-    summary = _summary(cleaned_cells(spark, tables_dir), {"all_pass"})
+    summary = _summary(cleaned_cells(spark, tables_dir), {"all_pass"}, pass_mark=pass_mark)
     return summary.select("sheet_id", F.col("n_all_pass").alias("total_passed"))
 
 
-def total_failed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def total_failed_job(
+    spark: SparkSession, tables_dir: str, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
     """Lines failing at least one subject, per sheet."""
-    summary = _summary(cleaned_cells(spark, tables_dir), {"rows", "all_pass"})
+    summary = _summary(cleaned_cells(spark, tables_dir), {"rows", "all_pass"}, pass_mark=pass_mark)
     return summary.select("sheet_id", statistics.class_columns()["total_failed"].alias("total_failed"))
 
 
-def overall_pass_percentage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def overall_pass_percentage_job(
+    spark: SparkSession, tables_dir: str, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
     """Share of lines passing every subject, per sheet, as a rounded percentage."""
-    summary = _summary(cleaned_cells(spark, tables_dir), {"rows", "all_pass"})
+    summary = _summary(cleaned_cells(spark, tables_dir), {"rows", "all_pass"}, pass_mark=pass_mark)
     return summary.select(
         "sheet_id",
         statistics.class_columns()["overall_pass_percentage"].alias("overall_pass_percentage"),
@@ -251,32 +270,48 @@ CLASS_FIELDS = (
 )
 
 
-def class_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def class_summary_job(
+    spark: SparkSession, tables_dir: str, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
     """One flat row per sheet: students, topper, class average, passed, failed, pass rate."""
-    summary = _summary(cleaned_lines(spark, tables_dir), CLASS_PARTS)
+    summary = _summary(cleaned_lines(spark, tables_dir), CLASS_PARTS, pass_mark=pass_mark)
     flat = statistics.class_columns()
     return summary.select("sheet_id", *[flat[c].alias(c) for c in CLASS_FIELDS])
 
 
-def subject_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def subject_summary_job(
+    spark: SparkSession, tables_dir: str, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
     """One row per sheet and subject: position, highest, average, pass count and rate."""
-    summary = _summary(cleaned_cells(spark, tables_dir), SUBJECT_PARTS)
+    summary = _summary(cleaned_cells(spark, tables_dir), SUBJECT_PARTS, pass_mark=pass_mark)
     return statistics.subject_rows(summary, SHEET, SUBJECTS, SUBJECT_FIELDS)
 
 
-def sheet_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sheet_reports(
+    spark: SparkSession, tables_dir: str, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
     """The flat marks report of every sheet, lazily."""
-    summary = _summary(cleaned_lines(spark, tables_dir), statistics.ALL_PARTS)
+    summary = _summary(cleaned_lines(spark, tables_dir), statistics.ALL_PARTS, pass_mark=pass_mark)
     return summary.select("sheet_id", *statistics.report_columns(SUBJECTS))
 
 
-def sheet_reports_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def sheet_reports_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
     """Compute every sheet's report and store the reports as a table keyed by sheet_id."""
     out = out_dir or session.fresh_dir(spark, "sheet_reports")
-    sinks.write_table(sheet_reports(spark, tables_dir), out, key=SHEET)
+    sinks.write_table(sheet_reports(spark, tables_dir, pass_mark), out, key=SHEET)
     return spark.read.parquet(out)
 
 
+def reports_with_pass_mark_job(
+    spark: SparkSession, tables_dir: str, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
+    """Every sheet's report under the caller's pass mark, which is repeated in each row."""
+    reports = sheet_reports(spark, tables_dir, pass_mark)
+    return reports.select("sheet_id", F.lit(float(pass_mark)).alias("pass_mark"), *reports.columns[1:])
+
+
 REPORT_JSON_FIELDS = (
     "total_students", "subject_wise_highest", "subject_wise_average",
     "subject_wise_pass_percentage", "topper_student", "class_average", "total_passed",
@@ -284,11 +319,13 @@ REPORT_JSON_FIELDS = (
 )
 
 
-def write_report_json_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_report_json_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
     """Write each sheet's report as one JSON document (JSON lines keyed by sheet_id)
     and return the documents as text."""
     out = out_dir or session.fresh_dir(spark, "report_json")
-    summary = _summary(cleaned_lines(spark, tables_dir), statistics.ALL_PARTS)
+    summary = _summary(cleaned_lines(spark, tables_dir), statistics.ALL_PARTS, pass_mark=pass_mark)
     nested = summary.select("sheet_id", *statistics.nested_report_columns(SUBJECTS))
     sinks.write_json_lines(nested, out)
     stored = spark.read.schema(nested.schema).json(out)
@@ -301,31 +338,39 @@ def write_report_json_job(spark: SparkSession, tables_dir: str, out_dir: str | N
 # The whole table as one class -----------------------------------------------
 
 
-def marks_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def marks_report_job(
+    spark: SparkSession, tables_dir: str, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
     """The nested report of the whole table taken as one class (one row)."""
-    summary = _summary(cleaned_lines(spark, tables_dir), statistics.ALL_PARTS, group=[])
+    summary = _summary(cleaned_lines(spark, tables_dir), statistics.ALL_PARTS, group=[], pass_mark=pass_mark)
     return summary.select(*statistics.nested_report_columns(SUBJECTS))
 
 
-def whole_table_class_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def whole_table_class_summary_job(
+    spark: SparkSession, tables_dir: str, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
     """One flat class summary over every line of every sheet."""
-    summary = _summary(cleaned_lines(spark, tables_dir), CLASS_PARTS, group=[])
+    summary = _summary(cleaned_lines(spark, tables_dir), CLASS_PARTS, group=[], pass_mark=pass_mark)
     flat = statistics.class_columns()
     return summary.select(*[flat[c].alias(c) for c in CLASS_FIELDS])
 
 
-def whole_table_subject_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def whole_table_subject_summary_job(
+    spark: SparkSession, tables_dir: str, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
     """One row per subject over every line of every sheet."""
-    summary = _summary(cleaned_cells(spark, tables_dir), SUBJECT_PARTS, group=[])
+    summary = _summary(cleaned_cells(spark, tables_dir), SUBJECT_PARTS, group=[], pass_mark=pass_mark)
     return statistics.subject_rows(summary, [], SUBJECTS, SUBJECT_FIELDS)
 
 
 # Distributions and quality -------------------------------------------------
 
 
-def failed_subject_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def failed_subject_histogram_job(
+    spark: SparkSession, tables_dir: str, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
     """Per sheet, lines failing exactly 0 to 5 subjects."""
-    return quality.failed_subject_histogram(cleaned_cells(spark, tables_dir), SHEET, SUBJECTS)
+    return quality.failed_subject_histogram(cleaned_cells(spark, tables_dir), SHEET, SUBJECTS, pass_mark)
 
 
 def pass_mark_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -362,7 +407,6 @@ def approx_total_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFr
     return approx.approx_percentiles(totals, SHEET, students.TOTAL)
 
 
-
 def sheet_reports_incremental_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
