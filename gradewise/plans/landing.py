@@ -17,7 +17,7 @@ from gradewise import session
 from gradewise.operators import file_reports, latest
 from gradewise.operators.statistics import DEFAULT_PASS_MARK
 from gradewise.plans import sheets
-from gradewise.sources import sheet_text, sinks
+from gradewise.sources import folders, sheet_text, sinks
 from gradewise.sources.tables import read_requests, read_sheet_lines, read_uploads
 
 UPLOAD_COLUMNS = ["upload_id", "folder", "file_name", "byte_size", "modified_at"]
@@ -121,7 +121,7 @@ def _reports_for(prepared: DataFrame, files: DataFrame, pass_mark: float) -> Dat
     The report's two aggregates both read the parsed rows; storing them once in the
     checkpoint folder keeps Spark from parsing every file twice."""
     rows = sheet_text.row_cells(sheet_text.numbered_rows(prepared, files))
-    cleaned = file_reports.cleaned_rows(rows, pass_mark).checkpoint()
+    cleaned = file_reports.cleaned_rows(rows, pass_mark).select("upload_id", *file_reports.REPORT_INPUTS).checkpoint()
     return file_reports.file_reports(cleaned, ["upload_id"], pass_mark)
 
 
@@ -154,6 +154,21 @@ def analyze_latest_in_folder_job(
     return _with_reports(newest, prepared, ["folder", "upload_id"], pass_mark)
 
 
+def analyze_newest_in_folders(
+    spark: SparkSession, root: str, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
+    """For each folder in ``root``, the name, status and report of its newest sheet.
+
+    Folders without a sheet give no row. Only the newest sheets are read; their paths, one
+    for each folder, pass through the driver, where Spark's readers take paths from."""
+    newest = folders.newest_marks_files(spark, root).checkpoint()
+    paths = [r["path"] for r in newest.select("path").toLocalIterator()]
+    files = newest.withColumnRenamed("file", "upload_id").withColumnRenamed("length", "byte_size")
+    rows = folders.read_lines(spark, paths).withColumnRenamed("file", "upload_id")
+    prepared = sheet_text.prepared_lines(sheet_text.lines_of_files(rows))
+    return _with_reports(sheet_text.file_status(files, prepared), prepared, ["folder", "file_name"], pass_mark)
+
+
 def analyze_on_request_job(
     spark: SparkSession, tables_dir: str, pass_mark: float = DEFAULT_PASS_MARK
 ) -> DataFrame:
@@ -194,7 +209,7 @@ def upload_and_analyze_job(
     # instead of parsing every file twice.
     rows = file_reports.cleaned_rows(
         sheet_text.row_cells(sheet_text.numbered_rows(prepared, ok_files)), pass_mark
-    ).checkpoint()
+    ).select("upload_id", "row_no", *file_reports.REPORT_INPUTS).checkpoint()
     reports = file_reports.file_reports(rows, ["upload_id"], pass_mark)
     result = checked.join(reports, "upload_id", "left").select(
         "upload_id", "status", *file_reports.REPORT_FIELDS
@@ -221,7 +236,7 @@ def merge_uploads(spark: SparkSession, stored: str, batch: DataFrame, version: i
 
     Each batch's per-name winners are stored as one version; reading the table
     takes the winner over all versions, so batches may arrive in any order and a
-    replayed batch overwrites its own version."""
+    replayed batch changes nothing."""
     sinks.write_version(current_uploads(batch), stored, version)
     return current_uploads(spark.read.parquet(stored).drop(sinks.VERSION))
 

@@ -410,9 +410,9 @@ def approx_total_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFr
 def sheet_reports_incremental_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Bring a stored table of sheet reports up to date with every loaded day and
-    return it, with each sheet's latest load time. Rerunning it on the same store
-    folds in only days loaded since the last run."""
+    """Bring a stored table of sheet reports up to date, with a version for every loaded day,
+    and return the last, with each sheet's latest load time. Rerunning it on the same store
+    merges only days loaded since the last run."""
     store = out_dir or session.fresh_dir(spark, "sheet_reports_incremental")
     incremental.update_sheet_reports(spark, read_marks(spark, tables_dir), store)
     return incremental.read_sheet_reports(spark, store)

@@ -1,13 +1,15 @@
-"""The newest marks sheet of a folder, on any file system that Spark reads."""
+"""The newest marks sheet of a folder, or of each of many folders, on any file system that Spark reads."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradewise.operators.latest import newest_per_group
 from gradewise.operators.statistics import DEFAULT_PASS_MARK
 from gradewise.sources.csv_files import analyze_marks_csv
 
@@ -16,6 +18,9 @@ class NoMarksFiles(FileNotFoundError):
     """The folder has no CSV file that is not empty."""
 
 
+CSV_NAMES = "*.[cC][sS][vV]"
+
+
 def newest_marks_file(spark: SparkSession, folder: str) -> str:
     """Path of the CSV file (in any letter case) in ``folder`` that was modified last.
 
@@ -25,7 +30,7 @@ def newest_marks_file(spark: SparkSession, folder: str) -> str:
     one without a sheet.
     """
     try:
-        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[cC][sS][vV]").load(_literal(folder))
+        files = spark.read.format("binaryFile").option("pathGlobFilter", CSV_NAMES).load(_literal(folder))
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -36,6 +41,25 @@ def newest_marks_file(spark: SparkSession, folder: str) -> str:
     return newest["path"]
 
 
+def newest_marks_files(spark: SparkSession, root: str) -> DataFrame:
+    """The newest sheet of each folder in ``root``, chosen as :func:`newest_marks_file` does:
+    ``folder`` and ``file_name``, ``path``, ``file`` (the path as Spark's file metadata spells
+    it) and ``length``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", CSV_NAMES).load(f"{_literal(root)}/*")
+    names = F.split("path", "/")
+    sheets = files.filter("length > 0").select(
+        F.element_at(names, -2).alias("folder"), F.element_at(names, -1).alias("file_name"),
+        "path", F.col("_metadata.file_path").alias("file"), "length", "modificationTime")
+    return newest_per_group(sheets, ["folder"], ["modificationTime", "file_name"]).drop("modificationTime")
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Lines of text files as read: ``file``, ``start`` of the block it was read in, ``value``."""
+    text = spark.read.option("lineSep", "\n").text([_literal(p) for p in paths])
+    return text.select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value")
+
+
 def _literal(path: str) -> str:
     """The path with characters escaped that would otherwise stand for a pattern."""
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)

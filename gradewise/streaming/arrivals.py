@@ -2,12 +2,11 @@
 
 Uploaded files land in a folder, one file per upload named ``<upload_id>.csv``;
 the uploads table says which folder and name each upload was given and when.
-A text file stream reads each new file whole (uploads are bounded in size by the
-upload service) and, per micro-batch, splits it into lines and analyses it with
-its own header, exactly as the batch jobs read stored lines.
+A text stream reads new files line by line, large ones in parts, and each micro-batch
+analyses every file with its own header, exactly as the batch jobs read stored lines.
 
 Each micro-batch stores the reports of its valid files, by upload, as its own version
-of the report table; a replayed batch overwrites its own version, and after a restart
+of the report table; a replayed batch leaves one report a file, and after a restart
 the file source's log in the checkpoint skips files already processed. The uploads table
 is not needed until reports are read: then a path (folder and file name) gets the report
 of the earliest upload under it whose file is a valid sheet, so it does not matter
@@ -31,20 +30,16 @@ FILES_PER_BATCH = 64
 MAX_FILE_AGE = "36500d"
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """(upload_id, line_no, line) from whole-file rows (``upload_id``, ``value``)."""
-    return files.select(
-        "upload_id", F.posexplode(F.split("value", "\n")).alias("pos", "line")
-    ).select("upload_id", (F.col("pos") + F.lit(1)).cast("int").alias("line_no"), "line")
-
-
-def reports_of_batch(files: DataFrame) -> DataFrame:
-    """The report of every valid sheet among ``files``, by ``upload_id``."""
-    prepared = sheet_text.prepared_lines(file_lines(files))
-    arrived = files.select("upload_id", F.octet_length("value").alias("byte_size"))
+def reports_of_batch(rows: DataFrame) -> DataFrame:
+    """The report of every valid sheet among the files of ``rows`` (see
+    :func:`gradewise.sources.sheet_text.lines_of_files`), by ``upload_id``."""
+    prepared = sheet_text.prepared_lines(sheet_text.lines_of_files(rows))
+    arrived = rows.groupBy("upload_id").agg(F.count(F.lit(1)).alias("byte_size"))  # empty files have no rows
     valid = sheet_text.file_status(arrived, prepared).filter(F.col("status") == F.lit("ok")).select("upload_id")
-    rows = sheet_text.row_cells(sheet_text.numbered_rows(prepared, valid))
-    return file_reports.file_reports(file_reports.cleaned_rows(rows), ["upload_id"])
+    cells = sheet_text.row_cells(sheet_text.numbered_rows(prepared, valid))
+    # Stored once, as the report's two aggregates both read them.
+    cleaned = file_reports.cleaned_rows(cells).select("upload_id", *file_reports.REPORT_INPUTS).checkpoint()
+    return file_reports.file_reports(cleaned, ["upload_id"])
 
 
 def start_arrival_reports(
@@ -57,7 +52,7 @@ def start_arrival_reports(
     """Start the stream that reports on each new valid file of ``landing_dir``."""
     stream = (
         spark.readStream.format("text")
-        .option("wholetext", True)
+        .option("lineSep", "\n")
         .option("maxFilesPerTrigger", FILES_PER_BATCH)
         .option("maxFileAge", MAX_FILE_AGE)
         .option("pathGlobFilter", "*.csv")
@@ -66,6 +61,7 @@ def start_arrival_reports(
             F.regexp_extract(F.col("_metadata.file_name"), r"^([0-9]+)\.csv$", 1)
             .cast("bigint")
             .alias("upload_id"),
+            F.col("_metadata.file_block_start").alias("start"),
             "value",
         )
     )
@@ -80,7 +76,7 @@ def start_arrival_reports(
 
 def read_arrival_reports(spark: SparkSession, out_dir: str, uploads: DataFrame) -> DataFrame:
     """One report per path of ``uploads``: that of its earliest upload with a valid sheet."""
-    reports = spark.read.parquet(out_dir).drop(sinks.VERSION)
+    reports = sinks.read_latest(spark, out_dir, ["upload_id"])
     first = (
         uploads.select(*PATH, "modified_at", "upload_id").join(reports.select("upload_id"), "upload_id", "left_semi")
         .groupBy(*PATH).agg(F.min(F.struct("modified_at", "upload_id")).alias("first"))

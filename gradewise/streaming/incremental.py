@@ -1,23 +1,23 @@
 """A stored table of sheet reports, brought up to date day by day.
 
-Each run folds the marks rows loaded on days after the last completed day into
-a stored per-sheet state (see :mod:`gradewise.streaming.sheet_state`) and
-records the last day it completed. The state is a keyed table of versions: a
-run writes the merged state of the sheets that changed as a new version named
-after its last day, and readers take each sheet's newest version. A run that
-stops before committing leaves no version, so the next run starts again from
-the last completed day; lines already counted are recorded and never counted
-again, even when a repeat arrives on a later day.
-
-Reading only later days is a filter on ``loaded_at``, which Parquet pushes into
-the scan.
+For every day with newly loaded rows, each sheet that got some has its state (see
+:mod:`gradewise.streaming.sheet_state`) merged with that of the day before and stored as the
+day's version, so the table can be read as it stood after any day. Merging is a running
+aggregate over a sheet's days: a run that catches up on many days stores all their versions
+in one job, the same as running once a day.
+
+Tables only grow. A run first stores its lines and states and then one row that completes
+it; readers, and the next run, look at completed runs alone. A run that stops half-way is
+therefore done again from the last completed day, and no line counts twice, even when a
+repeat of it arrives on a later day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from gradewise.operators.cleaning import LINE_KEY, MARKS_SUBJECTS, clean_marks
 from gradewise.sources import sinks
@@ -40,57 +40,73 @@ def _day_start(day: int) -> Column:
 
 def last_completed_day(spark: SparkSession, store_dir: str) -> int | None:
     """The last UTC day (days since 1970-01-01) the stored table includes, or None."""
-    try:
-        versions = spark.read.parquet(f"{store_dir}/state").select(sinks.VERSION)
-    except AnalysisException:
-        return None
-    row = versions.agg(F.max(sinks.VERSION).alias("v")).first()
-    return int(row["v"]) if row and row["v"] is not None else None
+    runs = sinks.read_if_stored(spark, f"{store_dir}/runs")
+    return None if runs is None else runs.agg(F.max("day")).first()[0]
+
+
+def _completed(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
+    """Rows that completed runs stored."""
+    runs = spark.read.parquet(f"{store_dir}/runs").select("run")
+    return spark.read.parquet(f"{store_dir}/{table}").join(runs, "run", "left_semi").drop("run")
+
+
+def _complete(spark: SparkSession, store_dir: str, run: str, day: int) -> None:
+    done = spark.createDataFrame([(run, day)], "run string, day long").coalesce(1)
+    done.write.mode("append").parquet(f"{store_dir}/runs")
 
 
 def update_sheet_reports(
     spark: SparkSession, marks: DataFrame, store_dir: str, through: int | None = None
 ) -> int | None:
-    """Fold rows loaded after the last completed day, up to and including day
-    ``through`` (days since 1970-01-01, UTC; default: every loaded day), into the
-    stored state. Returns the new last completed day."""
+    """Store a version of the reports for each day after the last completed one, up to and
+    including day ``through`` (days since 1970-01-01, UTC; default: every loaded day).
+    Returns the new last completed day. Runs on one store must not overlap."""
     last = last_completed_day(spark, store_dir)
-    pending = marks
+    pending = marks.select(*LINE_KEY, "student", *SUBJECTS, "loaded_at")
     if last is not None:
         pending = pending.filter(F.col("loaded_at") >= _day_start(last + 1))
     if through is not None:
         pending = pending.filter(F.col("loaded_at") < _day_start(through + 1))
-    latest_day = pending.agg(F.max(utc_day()).alias("d")).first()["d"]
-    if latest_day is None:
+    newest = pending.agg(F.max(utc_day())).first()[0]
+    if newest is None:
         return last
-    version = int(latest_day)
+    run = uuid.uuid4().hex
+
+    def store(df: DataFrame, table: str) -> None:
+        df.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{store_dir}/{table}")
 
-    lines = pending.select(*LINE_KEY, "student", *SUBJECTS, "loaded_at").dropDuplicates(list(LINE_KEY))
+    # A line belongs to the day of its first delivery.
+    lines = pending.groupBy(*LINE_KEY).agg(
+        F.min(F.struct("loaded_at", "student", *SUBJECTS)).alias("first")).select(*LINE_KEY, "first.*")
     if last is not None:
-        # Lines of committed runs only: a run that stopped before its state was
-        # written must not hide its lines from the run that redoes it.
-        seen = (
-            spark.read.parquet(f"{store_dir}/lines")
-            .filter(F.col(sinks.VERSION) <= F.lit(last))
-            .select(*LINE_KEY)
-        )
+        touched = pending.select("sheet_id").distinct()
+        seen = _completed(spark, store_dir, "lines").join(touched, "sheet_id", "left_semi")
         lines = lines.join(seen, list(LINE_KEY), "left_anti")
-    sinks.write_version(lines.select(*LINE_KEY), f"{store_dir}/lines", version)
-
-    delta = clean_marks(lines, SUBJECTS).groupBy("sheet_id").agg(
-        *sheet_state.state_aggregates(SUBJECTS, "student")
-    )
+    store(lines.select(*LINE_KEY), "lines")
+
+    by_day = ["sheet_id", sinks.VERSION]
+    added = clean_marks(lines.withColumn(sinks.VERSION, utc_day()), SUBJECTS).groupBy(*by_day).agg(
+        *sheet_state.state_aggregates(SUBJECTS, "student"))
+    loads = pending.groupBy("sheet_id", utc_day().alias(sinks.VERSION)).agg(
+        F.max("loaded_at").alias("last_loaded_at"))
+    states = loads.join(added, by_day, "left")
     if last is not None:
-        previous = sinks.read_latest(spark, f"{store_dir}/state", ["sheet_id"])
-        touched = previous.join(delta.select("sheet_id"), "sheet_id", "left_semi")
-        delta = touched.unionByName(delta).groupBy("sheet_id").agg(
-            *sheet_state.merge_aggregates(SUBJECTS)
-        )
-    sinks.write_version(delta, f"{store_dir}/state", version)
-    return version
-
-
-def read_sheet_reports(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The stored reports: one row per sheet with rows loaded so far."""
-    state = sinks.read_latest(spark, f"{store_dir}/state", ["sheet_id"])
-    return sheet_state.state_to_report(state, ["sheet_id"], SUBJECTS)
+        before = sinks.latest_versions(
+            _completed(spark, store_dir, "states").join(touched, "sheet_id", "left_semi"), ["sheet_id"])
+        states = states.unionByName(before.withColumn(sinks.VERSION, F.lit(last)))
+    so_far = Window.partitionBy("sheet_id").orderBy(sinks.VERSION).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    merged = states.select(
+        *by_day, *[part.over(so_far).alias(name) for name, part in sheet_state.merged_parts(SUBJECTS).items()])
+    store(merged if last is None else merged.filter(F.col(sinks.VERSION) > last), "states")
+    _complete(spark, store_dir, run, newest)
+    return newest
+
+
+def read_sheet_reports(spark: SparkSession, store_dir: str, day: int | None = None) -> DataFrame:
+    """The stored reports, one row per sheet with rows loaded so far, or as they stood after
+    ``day`` (days since 1970-01-01, UTC)."""
+    states = _completed(spark, store_dir, "states")
+    if day is not None:
+        states = states.filter(F.col(sinks.VERSION) <= day)
+    return sheet_state.state_to_report(sinks.latest_versions(states, ["sheet_id"]), ["sheet_id"], SUBJECTS)

@@ -1,8 +1,8 @@
 """Mergeable per-sheet report state.
 
 A sheet report is built from decomposable parts: row count, per-subject
-maximum, sum and pass count, all-pass count, sum of totals, the topper struct
-and the latest load time. Two states of the same sheet merge by summing,
+maximum, sum and pass count, all-pass count, sum of totals and the topper struct, beside
+the latest load time, which repeated deliveries move too. Two states of the same sheet merge by summing,
 maximising or minimising each part, so rows can be folded in batch by batch
 (or day by day) and the result equals a report over all rows at once.
 """
@@ -25,8 +25,7 @@ from gradewise.operators.statistics import (
 
 
 def state_aggregates(
-    subjects: Sequence[str], key: str, pass_mark: float = DEFAULT_PASS_MARK,
-    loaded_at: str | None = "loaded_at",
+    subjects: Sequence[str], key: str, pass_mark: float = DEFAULT_PASS_MARK
 ) -> list[Column]:
     """Aggregates turning cleaned rows into one state row per group."""
     aggs = [F.count(F.lit(1)).alias("n_rows")]
@@ -42,28 +41,17 @@ def state_aggregates(
         F.sum(total_of(subjects)).alias("sum_total"),
         F.min(topper_order(total_of(subjects), column(key))).alias("top"),
     ]
-    if loaded_at:
-        aggs.append(F.max(loaded_at).alias("last_loaded_at"))
     return aggs
 
 
-def merge_aggregates(subjects: Sequence[str], loaded_at: bool = True) -> list[Column]:
-    """Aggregates folding several state rows of a group into one."""
-    aggs = [F.sum("n_rows").alias("n_rows")]
+def merged_parts(subjects: Sequence[str]) -> dict[str, Column]:
+    """The aggregate that merges each part of several states of a sheet, by column name.
+
+    They also work over a window, where they give the state up to each row."""
+    parts = {"n_rows": F.sum("n_rows"), "n_all_pass": F.sum("n_all_pass"), "sum_total": F.sum("sum_total")}
     for i in range(1, len(subjects) + 1):
-        aggs += [
-            F.max(f"hi{i}").alias(f"hi{i}"),
-            F.sum(f"sum{i}").alias(f"sum{i}"),
-            F.sum(f"passes{i}").alias(f"passes{i}"),
-        ]
-    aggs += [
-        F.sum("n_all_pass").alias("n_all_pass"),
-        F.sum("sum_total").alias("sum_total"),
-        F.min("top").alias("top"),
-    ]
-    if loaded_at:
-        aggs.append(F.max("last_loaded_at").alias("last_loaded_at"))
-    return aggs
+        parts |= {f"hi{i}": F.max(f"hi{i}"), f"sum{i}": F.sum(f"sum{i}"), f"passes{i}": F.sum(f"passes{i}")}
+    return parts | {"top": F.min("top"), "last_loaded_at": F.max("last_loaded_at")}
 
 
 def state_to_report(state: DataFrame, group: Sequence[str], subjects: Sequence[str]) -> DataFrame:

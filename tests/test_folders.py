@@ -6,7 +6,9 @@ import os
 
 import pytest
 
-from gradewise.sources.folders import NoMarksFiles, analyze_newest_file, newest_marks_file
+from gradewise.plans.landing import analyze_newest_in_folders
+from gradewise.sources.folders import NoMarksFiles, analyze_newest_file, newest_marks_file, read_lines
+from gradewise.sources.sheet_text import lines_of_files
 
 
 def put(folder: str, name: str, text: str, modified: int) -> None:
@@ -37,3 +39,32 @@ def test_missing_folder_and_folder_without_sheets(spark, scratch):
         newest_marks_file(spark, scratch)
     with pytest.raises(FileNotFoundError, match="folder not found"):
         newest_marks_file(spark, f"{scratch}/none")
+
+
+def test_newest_sheet_of_every_folder(spark, scratch):
+    for folder in ("class a", "b%20[1]", "bare"):
+        os.makedirs(f"{scratch}/{folder}")
+    put(scratch, "class a/1.csv", "Name,Art\nAl,90\n", 1_700_000_000)
+    put(scratch, "class a/2.CSV", "Name,Art,Art\nBo,38,20\n", 1_700_000_500)
+    put(scratch, "class a/3.csv", "", 1_700_000_900)
+    put(scratch, "b%20[1]/7 x.csv", "Name,Art\n", 1_700_000_000)
+    put(scratch, "bare/notes.txt", "no sheet", 1_700_000_000)
+    got = {r["folder"]: r for r in analyze_newest_in_folders(spark, scratch).collect()}
+    assert {f: (r["file_name"], r["status"]) for f, r in got.items()} == {
+        "class a": ("2.CSV", "ok"), "b%20[1]": ("7 x.csv", "no_rows")}
+    assert got["class a"]["subject_wise_highest"] == {"Art": 20.0}
+
+
+def test_lines_keep_their_order_when_a_file_is_read_in_parts(spark, scratch):
+    lines = ["Name,Art"] + [f"S{i},{i}" if i % 7 else "" for i in range(20_001)]
+    put(scratch, "large.csv", "\n".join(lines), 1_700_000_000)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = read_lines(spark, [f"{scratch}/large.csv"]).withColumnRenamed("file", "upload_id")
+        assert rows.select("start").distinct().count() > 5
+        got = lines_of_files(rows).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert [r["line"] for r in sorted(got, key=lambda r: r["line_no"])] == lines
+    assert min(r["line_no"] for r in got) == 1 and len({r["line_no"] for r in got}) == len(lines)

@@ -135,3 +135,13 @@ def test_current_uploads(spark, case, scratch):
         for u in best.values()
     ]
     same(landing.current_uploads_job(spark, d, out_dir=scratch + "/current"), want)
+
+
+def test_uploads_merge_in_any_order_and_more_than_once(spark, scratch):
+    d = tables("sf0.001")
+    uploads = landing.read_uploads(spark, d)
+    batches = [uploads.filter(f"upload_id % 3 = {i}") for i in (2, 0, 1)]
+    for i in (0, 1, 1, 2, 0):
+        merged = landing.merge_uploads(spark, scratch, batches[i], i)
+    got, want = spark_rows(merged), spark_rows(landing.current_uploads(uploads))
+    assert sorted(got, key=repr) == sorted(want, key=repr)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables
@@ -39,6 +42,46 @@ def test_incremental_restart_counts_each_line_once(spark, scratch):
     _same(final.select("sheet_id", "last_loaded_at"), last)
 
 
+MARKS = (
+    "sheet_id long, line_no int, student string, algebra string, biology string, chemistry string, "
+    "history string, literature string, loaded_at timestamp")
+
+
+def _deliveries(spark, rows):
+    """Made-up rows of (sheet, line, mark, day of January 2026)."""
+    return spark.createDataFrame(
+        [(s, n, f"S{n}", m, m, m, m, m, dt.datetime(2026, 1, day, 12)) for s, n, m, day in rows], MARKS)
+
+
+def test_every_day_has_its_version_and_a_stopped_run_is_done_again(spark, scratch, monkeypatch):
+    first = (dt.date(2026, 1, 1) - dt.date(1970, 1, 1)).days
+    marks = _deliveries(spark, [
+        (1, 2, "50", 1), (1, 3, "20", 2), (2, 2, "60", 2),
+        (1, 2, "50", 4),  # the first line again, two days later
+        (1, 4, "70", 5), (2, 3, "10", 6)])
+
+    def students(day=None):
+        rows = incremental.read_sheet_reports(spark, scratch, day).collect()
+        return {r["sheet_id"]: (r["total_students"], r["total_passed"], r["last_loaded_at"].day) for r in rows}
+
+    assert incremental.update_sheet_reports(spark, marks, scratch, through=first + 3) == first + 3
+    assert students(first) == {1: (1, 1, 1)}
+    assert students(first + 1) == {1: (2, 1, 2), 2: (1, 1, 2)}
+    assert students() == {1: (2, 1, 4), 2: (1, 1, 2)}
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(incremental, "_complete", stop)
+        with pytest.raises(InterruptedError):
+            incremental.update_sheet_reports(spark, marks, scratch)
+    assert students() == {1: (2, 1, 4), 2: (1, 1, 2)}
+    assert incremental.update_sheet_reports(spark, marks, scratch) == first + 5
+    assert students(first + 4) == {1: (3, 2, 5), 2: (1, 1, 2)}
+    assert students() == {1: (3, 2, 5), 2: (2, 1, 6)}
+
+
 def test_stream_resumes_without_double_counting(spark, scratch):
     d = tables("sf0.001")
     marks = read_marks(spark, d)
