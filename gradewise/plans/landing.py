@@ -129,7 +129,10 @@ def _with_reports(status: DataFrame, prepared: DataFrame, keep: list[str], pass_
     """``status`` rows with report columns, filled only where the status is ok."""
     ok_files = status.filter(F.col("status") == F.lit("ok")).select("upload_id").distinct()
     reports = _reports_for(prepared, ok_files, pass_mark)
-    joined = status.join(reports, "upload_id", "left")
+    # Rows without a file match nothing; a second key keeps them from meeting in one task.
+    spread = F.when(F.col("upload_id").isNull(), F.xxhash64(*keep)).otherwise(F.lit(0))
+    joined = status.withColumn("_spread", spread).join(
+        reports.withColumn("_spread", F.lit(0).cast("long")), ["upload_id", "_spread"], "left")
     return joined.select(*keep, "status", *file_reports.REPORT_FIELDS)
 
 
@@ -175,16 +178,12 @@ def analyze_on_request_job(
     """For each analyse request, the newest eligible landing file of its folder at
     request time, with its status and report; ``no_files`` when there is none."""
     _, prepared, status = read_landing(spark, tables_dir)
-    candidates = eligible(status).select("upload_id", "folder", "file_name", "modified_at")
+    candidates = eligible(status).select(
+        "upload_id", "folder", "file_name", "modified_at", F.struct("upload_id", "status").alias("file"))
     requests = read_requests(spark, tables_dir)
-    chosen = latest.latest_as_of(
-        requests, candidates, "folder", "requested_at", NEWEST, "upload_id"
-    )
-    with_status = chosen.join(status.select("upload_id", "status"), "upload_id", "left").select(
-        "request_id",
-        "upload_id",
-        F.coalesce(F.col("status"), F.lit("no_files")).alias("status"),
-    )
+    chosen = latest.latest_as_of(requests, candidates, "folder", "requested_at", NEWEST, "file")
+    with_status = chosen.select(
+        "request_id", "file.upload_id", F.coalesce("file.status", F.lit("no_files")).alias("status"))
     return _with_reports(with_status, prepared, ["request_id", "upload_id"], pass_mark)
 
 
