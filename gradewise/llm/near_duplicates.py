@@ -1,4 +1,4 @@
-"""Groups of near-duplicate documents by bottom-k sketches of their word shingles.
+"""Groups of near-duplicate documents by the rarest of their word shingles.
 
 A text's shingles are ordered by one hash function, with those that many texts share
 moved behind the rest, and the first ones are retained. As many are retained as it takes
@@ -6,8 +6,8 @@ for two similar texts to have at least one in common, so that inverted lists of
 values find every similar pair. Lists are not expanded into pairs: each text is first
 compared with the head of its lists, the text with the fewest rare shingles, which joins
 groups of copies in one step. Only texts that this leaves outside the head's group are
-compared with the rest of the list. An estimate from the union of two small sketches
-drops most of the other candidates, and exact similarity decides.
+compared with the rest of the list. Exact similarity decides on every candidate whose
+size allows it.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ from gradewise.operators.components import connected_components
 
 COUNTER_BITS = 20  # shingles are counted in 2^20 shared counters (4 MB)
 COUNTER_SLICES = 16
-SKETCH = 64  # smallest hashes kept for estimating similarity
-ESTIMATE_ERRORS = 5  # standard errors below the threshold at which a candidate is dropped
 SIZE_STEP = math.log(1.02)  # texts in lists are told apart by size in steps of 2 %
 BROADCAST_IDS = 1_000_000  # ids of candidate texts up to which they are broadcast (16 MB)
 
@@ -102,29 +100,26 @@ def shingle_crowding(df: DataFrame, size: int, id_col: str, text_col: str) -> np
 def sketch_documents(
     df: DataFrame, percent: int, size: int, id_col: str, text_col: str
 ) -> DataFrame:
-    """``id_col, n_shingles, set_key, retained, sketch`` of every text.
+    """``id_col, n_shingles, set_key, retained`` of every text.
 
     ``retained`` are the first shingles in the common order, enough for texts that are
-    ``percent`` similar to share one; ``sketch`` are the smallest hashes.
+    ``percent`` similar to share one.
     """
     crowding = df.sparkSession.sparkContext.broadcast(shingle_crowding(df, size, id_col, text_col))
 
     def rows(ids: pa.Array, texts: pa.Array) -> Iterator[list]:
         level = crowding.value
         for w in words_of(texts, lower=True):
-            sizes, keys, retained, sketches = [], [], [], []
+            sizes, keys, retained = [], [], []
             for own in shingles(w, size):
                 n = len(own)
                 order = level[own >> np.uint64(64 - COUNTER_BITS)].astype(np.uint64) << np.uint64(55) | own >> np.uint64(9)
                 sizes.append(n)
                 keys.append(_set_key(own) if n else None)
                 retained.append(np.sort(order)[:n + 1 - -(-n * percent // 100)] if n else own)
-                sketches.append(own[:SKETCH])
-            yield [ids[w.row0:w.row0 + w.n_docs], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                   _lists(retained), _lists(sketches)]
+            yield [ids[w.row0:w.row0 + w.n_docs], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), _lists(retained)]
 
-    return map_texts(
-        df, id_col, text_col, "n_shingles long, set_key long, retained array<long>, sketch array<long>", rows)
+    return map_texts(df, id_col, text_col, "n_shingles long, set_key long, retained array<long>", rows)
 
 
 def _may_be_similar(percent: int, a: str, b: str) -> Column:
@@ -140,17 +135,11 @@ def _similar_pairs(
     """The pairs ``a, b`` of set keys that are at least ``percent`` similar."""
     spark = df.sparkSession
     path = session.fresh_dir(spark, "similar_pairs")
-    mine = lambda k: sets.select(F.col("set_key").alias(k), F.col("sketch").alias(f"_{k}"), F.col("_id").alias(f"id_{k}"))
-    # The smallest hashes of the union are a random sample of it; count those in both texts.
-    union = F.slice(F.array_sort(F.array_union("_a", "_b")), 1, SKETCH)
-    estimate = F.size(F.array_intersect(union, F.array_intersect("_a", "_b"))) / F.size(union)
-    p = percent / 100
-    least = p - ESTIMATE_ERRORS * math.sqrt(p * (1 - p) / SKETCH)
-    likely = candidates.join(mine("a"), "a").join(mine("b"), "b").filter(estimate >= least)
-    likely.select("a", "b", "id_a", "id_b").write.parquet(f"{path}/likely")
-    likely = spark.read.parquet(f"{path}/likely")
-
-    ids = likely.select(F.col("id_a").alias("_needed")).union(likely.select("id_b")).distinct()
+    mine = lambda k: sets.select(F.col("set_key").alias(k), F.col("_id").alias(f"id_{k}"))
+    candidates.join(mine("a"), "a").join(mine("b"), "b").select("a", "b", "id_a", "id_b").write.parquet(f"{path}/candidates")
+    candidates = spark.read.parquet(f"{path}/candidates")
+
+    ids = candidates.select(F.col("id_a").alias("_needed")).union(candidates.select("id_b")).distinct()
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
     needed = df.select(id_col, text_col).join(ids, F.col(id_col) == F.col("_needed"), "left_semi")
@@ -169,7 +158,7 @@ def _similar_pairs(
         return pa.array(out, pa.bool_())
 
     return (
-        likely.select("a", "b")
+        candidates.select("a", "b")
         .join(full.toDF("a", "_a"), "a").join(full.toDF("b", "_b"), "b")
         .filter(similar("_a", "_b")).select("a", "b"))
 

@@ -54,6 +54,16 @@ def test_near_duplicates(spark, percent):
         i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_texts_exactly_at_the_threshold_are_grouped(spark):
+    rows = []
+    for pair in range(400):  # 4 n shingles, and n more in the longer text
+        n = 18 + pair % 12
+        longer = [f"w{pair}x{k}" for k in range(5 * n + 4)]
+        rows += [(2 * pair, " ".join(longer), None, "", "", 0), (2 * pair + 1, " ".join(longer[:4 * n + 4]), None, "", "", 0)]
+    got = by_id(near_duplicates(frame(spark, rows), 80))
+    assert [i for i, r in got.items() if r.component_id != i // 2 * 2] == []
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "x long, y long")).collect()}
