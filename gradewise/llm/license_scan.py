@@ -4,11 +4,12 @@ A notice's telling words say where it may stand in a text. There, text and notic
 aligned: words that occur once in both are anchors, the longest run of anchors in the same
 order is kept, and the gaps between them are aligned the same way. The share of the
 notice's words that find a partner is its coverage, so small edits do not hide a notice.
+Copies of a notice are aligned one by one, as words of two copies would not be anchors.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -84,53 +85,92 @@ def align(text: Sequence[int], notice: Sequence[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
-def _plain_words(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text and original word of each run of letters and digits in a block."""
+def _plain_words(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text, original word and bytes of each run of letters and digits in a block."""
     letters, spaces = _LETTER[w.data], IS_SPACE[w.data]
     inside = np.flatnonzero((letters[1:] != letters[:-1]) & ~spaces[1:] & ~spaces[:-1]) + 1
     parts = w.cut(inside)
     full = np.flatnonzero(parts.ends > parts.starts)
     plain = full[letters[parts.starts[full]]]
     word = np.searchsorted(w.starts, parts.starts[plain], side="right") - 1
-    return parts.hashes()[plain], parts.doc_of_word()[plain], word
+    return parts.hashes()[plain], parts.doc_of_word()[plain], word, (parts.ends - parts.starts)[plain]
 
 
 class NoticeFinder:
     def __init__(self, notices: Mapping[str, str], least: float) -> None:
         self.names, self.least = list(notices), least
-        self.words, telling = [], []
+        self.words, self.hits_needed, telling = [], [], []
         for i, text in enumerate(notices.values()):
             for w in words_of(pa.array([text]), lower=True):
-                own = _plain_words(w)[0].tolist()
-                letters = ["".join(c for c in x if c.isalnum()) for x in text.lower().split()]
-                long = {h for h, x in zip(own, letters) if len(x) >= TELLING_LETTERS} if len(letters) == len(own) else set(own)
+                hashes, _, _, sizes = _plain_words(w)
+                own = hashes.tolist()
+                # More words tell than may be missing, so that each copy has one of them.
+                missing = int(len(own) * (1 - least) + 1e-9)
+                shortest = min([TELLING_LETTERS, *np.sort(sizes)[::-1][missing:missing + 1].tolist()])
+                places = np.flatnonzero(sizes >= shortest).tolist()
                 self.words.append(own)
-                telling += [(h, i, at) for at, h in enumerate(own) if h in long]
+                self.hits_needed.append(max(1, len(places) - missing))
+                telling += [(own[at], i, at) for at in places]
         self.telling: dict[int, list[tuple[int, int]]] = {}
         for h, i, at in telling:
             self.telling.setdefault(h, []).append((i, at))
         self.telling_hashes = np.array(sorted(self.telling), np.uint64)
 
+    def _copies(self, i: int, words: list[int], starts: list[int], hits: list[int]) -> list[tuple[int, int, int]]:
+        """Copies of notice ``i``: words covered, first and last word. ``starts`` are the
+        places where its telling words, found at ``hits``, let it begin."""
+        notice, size = self.words[i], len(self.words[i])
+        copies: list[tuple[int, int, int]] = []  # first and last word, words covered
+
+        def search(low: int, high: int, at: int) -> None:
+            """Align what is free of other copies around ``at``."""
+            k = bisect_left(copies, (at + 1,))
+            low = max(low, copies[k - 1][1] + 1 if k else 0)
+            high = min(high, copies[k][0] if k < len(copies) else len(words))
+            if bisect_left(hits, high) - bisect_left(hits, low) < self.hits_needed[i]:
+                return
+            pairs = align(words[low:high], notice)
+            if pairs and len(pairs) >= self.least * size:
+                insort(copies, (low + pairs[0][0], low + pairs[-1][0], len(pairs)))
+
+        # Where most words agree first, and with no room for words of the next copy.
+        likely = [at for at, _ in Counter(starts).most_common()]
+        for room in (0, size // 4):
+            for at in likely:
+                search(at - room, at + size + room, at)
+        # Copies with long insertions: all that is left of a stretch of close starts.
+        begin = 0
+        for k in range(1, len(starts) + 1):
+            if k < len(starts) and starts[k] - starts[k - 1] <= size // 2:
+                continue
+            low, high = starts[begin] - size // 4, starts[k - 1] + size + size // 4
+            inside = copies[bisect_left(copies, (low,)):bisect_left(copies, (high,))]
+            for at in [low, *[last + 1 for _, last, _ in inside]]:
+                search(low, high, at)
+            begin = k
+        # Each copy again with the room that its neighbours leave, for words moved by edits.
+        for k, (first, last, n) in enumerate(copies):
+            low = max(first - size // 4, copies[k - 1][1] + 1 if k else 0)
+            high = min(last + 1 + size // 4, copies[k + 1][0] if k + 1 < len(copies) else len(words))
+            pairs = align(words[low:high], notice)
+            if len(pairs) > n:
+                copies[k] = (low + pairs[0][0], low + pairs[-1][0], len(pairs))
+        return [(n, first, last) for first, last, n in copies]
+
     def find(self, words: list[int], hits: list[int]) -> list[tuple[int, int, int, float]]:
         """Notices in one text: number, first and last word, and coverage. ``hits`` are the
         places of telling words. Of notices that overlap the one with most words stays."""
         places: dict[int, list[int]] = {}
+        own_hits: dict[int, list[int]] = {}
         for p in hits:
             for i, at in self.telling[words[p]]:
                 places.setdefault(i, []).append(p - at)
+                if own_hits.setdefault(i, [-1])[-1] != p:
+                    own_hits[i].append(p)
         found = []
         for i, starts in places.items():
-            notice, starts = self.words[i], sorted(starts)
-            begin = 0
-            for k in range(1, len(starts) + 1):
-                if k < len(starts) and starts[k] - starts[k - 1] <= len(notice) // 2:
-                    continue
-                low = max(0, starts[begin] - len(notice) // 4)
-                high = starts[k - 1] + len(notice) + len(notice) // 4
-                pairs = align(words[low:high], notice)
-                if pairs and len(pairs) >= self.least * len(notice):
-                    found.append((len(pairs), i, low + pairs[0][0], low + pairs[-1][0], len(pairs) / len(notice)))
-                begin = k
+            for n, first, last in self._copies(i, words, sorted(starts), own_hits[i][1:]):
+                found.append((n, i, first, last, n / len(self.words[i])))
         kept: list[tuple[int, int, int, float]] = []
         for _, i, a, b, coverage in sorted(found, key=lambda f: (-f[0], -f[4], f[1:])):
             if all(b < x or y < a for _, x, y, _ in kept):
@@ -153,7 +193,7 @@ def find_notices(
 
     def rows(ids: pa.Array, texts: pa.Array) -> Iterator[list]:
         for w in words_of(texts, lower=True):
-            hashes, doc, word = _plain_words(w)
+            hashes, doc, word, _ = _plain_words(w)
             hits = np.flatnonzero(np.isin(hashes, finder.telling_hashes))
             at, found = [], []
             begins = np.searchsorted(doc, np.arange(w.n_docs + 1))

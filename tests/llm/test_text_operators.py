@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gradewise.operators.components import connected_components
-from gradewise.llm.license_scan import align, find_notices
+from gradewise.llm.license_scan import NOTICES, align, find_notices
 from gradewise.llm.mixing import mix_documents, mixed_sizes
 from gradewise.llm.near_duplicates import near_duplicates
 from gradewise.llm.packing import pack_documents, plan_sequences
@@ -175,6 +175,19 @@ def test_notices_survive_small_edits(spark):
     assert align([1, 2, 9, 3, 4, 5], [2, 3, 8, 4, 5]) == [(1, 0), (3, 1), (4, 3), (5, 4)]
 
 
+def test_every_copy_of_a_notice_is_found(spark):
+    common = "the file is of use to any and all in it or for you and may be used as is " * 4
+    names = ["MIT", "Apache-2.0", "GPL-3.0"]
+    rows = [(2 * k + apart, (common * apart + NOTICES[n] + " ") * 3 + common, None, "", "", 0)
+            for k, n in enumerate(names) for apart in (0, 1)]
+    got = find_notices(frame(spark, rows)).collect()
+    for i, text, *_ in rows:
+        notice = words(NOTICES[names[i // 2]])
+        own = sorted((r for r in got if r.doc_id == i), key=lambda r: r.first_word)
+        assert [(r.notice, r.coverage) for r in own] == [(names[i // 2], 1.0)] * 3
+        assert all(words(text)[r.first_word:r.last_word + 1] == notice for r in own)
+
+
 def test_urls_follow_rules_then_the_list(spark):
     urls = [  # addresses made up for the test
         "http://www.Example.org/es/1", "https://example.org", "http://a.com/x/?utm_source=f&b=1#t", "http://www.a.com/x?b=1",
