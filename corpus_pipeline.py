@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gradewise import session
 from gradewise.llm.mixing import mix_documents
-from gradewise.llm.near_duplicates import near_duplicates
+from gradewise.llm.near_duplicates import drop_near_duplicates
 from gradewise.llm.packing import pack_documents
 from gradewise.llm.quality_rules import keep_good, train_quality_model
 from gradewise.llm.repeated_passages import remove_repeated_passages
@@ -27,9 +27,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that is at least 80 % similar."""
-    groups = near_duplicates(docs, percent=80)
-    return docs.join(groups.filter("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of each group that is at least 80 % similar;
+    those without an id come last."""
+    return drop_near_duplicates(docs, percent=80)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -135,14 +135,15 @@ def _similar_pairs(
     """The pairs ``a, b`` of set keys that are at least ``percent`` similar."""
     spark = df.sparkSession
     path = session.fresh_dir(spark, "similar_pairs")
-    mine = lambda k: sets.select(F.col("set_key").alias(k), F.col("_id").alias(f"id_{k}"))
+    mine = lambda k: sets.select(F.col("set_key").alias(k), F.xxhash64("_id").alias(f"id_{k}"))
     candidates.join(mine("a"), "a").join(mine("b"), "b").select("a", "b", "id_a", "id_b").write.parquet(f"{path}/candidates")
     candidates = spark.read.parquet(f"{path}/candidates")
 
+    # Ids are told apart by hash here: two that share one only mean that a text more is read.
     ids = candidates.select(F.col("id_a").alias("_needed")).union(candidates.select("id_b")).distinct()
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
-    needed = df.select(id_col, text_col).join(ids, F.col(id_col) == F.col("_needed"), "left_semi")
+    needed = df.select(id_col, text_col).join(ids, F.xxhash64(id_col) == F.col("_needed"), "left_semi")
     full = map_texts(needed, id_col, text_col, "set_key long, shingles binary", lambda i, t: (
         [i[w.row0:w.row0 + w.n_docs], *_full_sets(w, size)] for w in words_of(t, lower=True)))
     full.write.parquet(f"{path}/sets")
@@ -169,22 +170,20 @@ def _full_sets(w: Words, size: int) -> list[pa.Array]:
             pa.array([s.tobytes() for s in own], pa.binary())]
 
 
-def near_duplicates(
-    df: DataFrame, percent: int = 80, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
+def _row_key(id_col: str, text_col: str) -> Column:
+    """What stands for a row: its id or, if that is null, its text. Ids come first in order."""
+    missing = F.col(id_col).isNull()
+    text = F.when(missing, F.xxhash64(F.col(text_col).cast("string")))
+    return F.struct(missing.alias("missing"), F.col(id_col).alias("id"), text.alias("text"))
 
-    Returns ``id_col, n_shingles, component_id, kept``, a row per input row. Texts are
-    lower-cased (A-Z) and split at white space. ``component_id`` is the smallest id that a
-    chain of similar texts leads to, and ``kept`` marks the document that has it. Null and
-    empty texts are similar to none; rows with equal ids are separate documents that are
-    kept together; null ids never name a component. ``df`` is read several times, so it
-    must be a stored table or give the same rows each time.
-    """
+
+def _groups(df: DataFrame, percent: int, size: int, id_col: str, text_col: str) -> DataFrame:
+    """``_row, n_shingles, component, kept``, with :func:`_row_key` for ids."""
+    df = df.select(_row_key(id_col, text_col).alias("_row"), F.col(text_col).cast("string").alias("_text"))
+    id_col, text_col = df.columns
     spark = df.sparkSession
     path = session.fresh_dir(spark, "near_duplicates")
-    df = df.select(F.col(id_col), F.col(text_col).cast("string").alias(text_col))
-    sketch_documents(df, percent, shingle_words, id_col, text_col).write.parquet(f"{path}/sketches")
+    sketch_documents(df, percent, size, id_col, text_col).write.parquet(f"{path}/sketches")
     documents = spark.read.parquet(f"{path}/sketches")
 
     # Equal sets are one from here on; the document with the smallest id stands for them.
@@ -204,7 +203,7 @@ def near_duplicates(
     members.join(lists, "value").write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members").select("value", F.struct("key", "n", "at").alias("own"), "head")
 
-    check = lambda pairs: _similar_pairs(pairs, sets, df, percent, shingle_words, id_col, text_col)
+    check = lambda pairs: _similar_pairs(pairs, sets, df, percent, size, id_col, text_col)
     pair = [F.least("own.key", "other.key").alias("a"), F.greatest("own.key", "other.key").alias("b")]
     to_head = members.withColumnRenamed("head", "other").filter(
         (F.col("own.key") != F.col("other.key")) & _may_be_similar(percent, "own", "other"))
@@ -239,8 +238,34 @@ def near_duplicates(
     named = named.join(smallest_id, "component").select(F.col("set_key").alias("_key"), "component_id")
     return (
         documents.join(named, F.col("set_key") == F.col("_key"), "left")
-        .withColumn("component_id", F.when(F.col("set_key").isNull(), F.col(id_col)).otherwise(F.col("component_id")))
-        .select(id_col, "n_shingles", "component_id", F.col(id_col).eqNullSafe(F.col("component_id")).alias("kept")))
+        .withColumn("component", F.when(F.col("set_key").isNull(), F.col(id_col)).otherwise(F.col("component_id")))
+        .select(id_col, "n_shingles", "component", (F.col(id_col) == F.col("component")).alias("kept")))
+
+
+def near_duplicates(
+    df: DataFrame, percent: int = 80, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
+
+    Returns ``id_col, n_shingles, component_id, kept``, a row per input row. Texts are
+    lower-cased (A-Z) and split at white space. ``component_id`` is the smallest id that a
+    chain of similar texts leads to, and ``kept`` marks the document that has it. Null and
+    empty texts are similar to none; rows with equal ids are separate documents that are
+    kept together. Rows without an id come after all others and are told apart by their
+    texts; a component of only such rows has a null id. ``df`` is read several times, so it
+    must be a stored table or give the same rows each time.
+    """
+    return _groups(df, percent, shingle_words, id_col, text_col).select(
+        F.col("_row.id").alias(id_col), "n_shingles", F.col("component.id").alias("component_id"), "kept")
+
+
+def drop_near_duplicates(
+    df: DataFrame, percent: int = 80, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``df`` that :func:`near_duplicates` keeps, those without an id too. Of
+    these, exact copies of one text are kept together."""
+    kept = _groups(df, percent, shingle_words, id_col, text_col).filter("kept").select(F.col("_row").alias("_kept_row"))
+    return df.join(kept, _row_key(id_col, text_col) == F.col("_kept_row"), "left_semi")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

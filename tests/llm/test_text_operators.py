@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_one_of_each_group
 from gradewise.operators.components import connected_components
 from gradewise.llm.license_scan import NOTICES, align, find_notices
 from gradewise.llm.mixing import mix_documents, mixed_sizes
@@ -23,7 +24,7 @@ from gradewise.llm.simhash import fingerprints, within_radius
 from gradewise.llm.token_counts import count_tokens
 from gradewise.llm.tool_calls import link_tool_calls
 from gradewise.llm.url_filter import canonical_url, judge_urls
-from texts import frame, odd_documents, prose, words
+from texts import edited, frame, odd_documents, prose, words
 
 TEXTS = {d[0]: d[1] for d in odd_documents()}
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -64,6 +65,14 @@ def test_texts_exactly_at_the_threshold_are_grouped(spark):
     assert [i for i, r in got.items() if r.component_id != i // 2 * 2] == []
 
 
+def test_documents_without_an_id_are_grouped_and_kept(spark):
+    base, other = prose(150, 1), prose(150, 5)
+    texts = [(7, base), (None, edited(base, 40)), (None, other), (None, edited(other, 40)), (None, prose(150, 8)), (None, None), (8, "")]
+    rows = [(i, t, None, "", "", n) for n, (i, t) in enumerate(texts)]
+    kept = {r.n for r in keep_one_of_each_group(spark, frame(spark, rows), "").collect()}
+    assert kept - {2, 3} == {0, 4, 5, 6} and len(kept & {2, 3}) == 1
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "x long, y long")).collect()}
