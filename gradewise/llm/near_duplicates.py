@@ -1,13 +1,13 @@
-"""Groups of near-duplicate documents by the rarest of their word shingles.
-
-A text's shingles are ordered by one hash function, with those that many texts share
-moved behind the rest, and the first ones are retained. As many are retained as it takes
-for two similar texts to have at least one in common, so that inverted lists of retained
-values find every similar pair. Lists are not expanded into pairs: each text is first
-compared with the head of its lists, the text with the fewest rare shingles, which joins
-groups of copies in one step. Only texts that this leaves outside the head's group are
-compared with the rest of the list. Exact similarity decides on every candidate whose
-size allows it.
+"""Groups of near-duplicate documents by bottom-k sketches of their word shingles.
+
+One hash function orders all shingles, and a text's sketch has the lowest of its own. Besides,
+each text is listed under its rarest shingles, by the same hash but with widely shared ones
+moved behind the rest: as many as it takes for two similar texts to have one in common, so that
+these inverted lists find every similar pair. Lists are not expanded into pairs: each text is
+first compared with the head of its lists, which joins groups of copies in one step. Only texts
+that this leaves outside the head's group are compared with the rest of the list. What two
+sketches say about the union of the two sets rules out candidates that are far from similar,
+and exact similarity decides on the rest.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from gradewise.operators.components import connected_components
 
 COUNTER_BITS = 20  # shingles are counted in 2^20 shared counters (4 MB)
 COUNTER_SLICES = 16
+SKETCH = 64  # lowest shingle hashes that a text's sketch has
+ERRORS = 7  # standard errors by which a sketch may understate a similarity (1 in 10^9 does by more)
 SIZE_STEP = math.log(1.02)  # texts in lists are told apart by size in steps of 2 %
 BROADCAST_IDS = 1_000_000  # ids of candidate texts up to which they are broadcast (16 MB)
 
@@ -97,29 +99,30 @@ def shingle_crowding(df: DataFrame, size: int, id_col: str, text_col: str) -> np
     return np.clip(4 * np.log2(np.maximum(counts, 1) / max(counts.mean(), 1)), 0, 200).astype(np.uint8)
 
 
-def sketch_documents(
-    df: DataFrame, percent: int, size: int, id_col: str, text_col: str
-) -> DataFrame:
-    """``id_col, n_shingles, set_key, retained`` of every text.
+def sketch_documents(df: DataFrame, percent: int, size: int, id_col: str, text_col: str) -> DataFrame:
+    """``id_col, n_shingles, set_key, sketch, retained`` of every text.
 
-    ``retained`` are the first shingles in the common order, enough for texts that are
-    ``percent`` similar to share one.
+    ``sketch`` has the :data:`SKETCH` lowest shingle hashes. ``retained`` are the first shingles
+    in the order of the lists, enough for texts that are ``percent`` similar to share one.
     """
     crowding = df.sparkSession.sparkContext.broadcast(shingle_crowding(df, size, id_col, text_col))
 
     def rows(ids: pa.Array, texts: pa.Array) -> Iterator[list]:
         level = crowding.value
         for w in words_of(texts, lower=True):
-            sizes, keys, retained = [], [], []
+            sizes, keys, sketches, retained = [], [], [], []
             for own in shingles(w, size):
                 n = len(own)
                 order = level[own >> np.uint64(64 - COUNTER_BITS)].astype(np.uint64) << np.uint64(55) | own >> np.uint64(9)
                 sizes.append(n)
                 keys.append(_set_key(own) if n else None)
+                sketches.append(own[:SKETCH] >> np.uint64(1))  # signed and unsigned order agree
                 retained.append(np.sort(order)[:n + 1 - -(-n * percent // 100)] if n else own)
-            yield [ids[w.row0:w.row0 + w.n_docs], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), _lists(retained)]
+            yield [ids[w.row0:w.row0 + w.n_docs], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                   _lists(sketches), _lists(retained)]
 
-    return map_texts(df, id_col, text_col, "n_shingles long, set_key long, retained array<long>", rows)
+    return map_texts(
+        df, id_col, text_col, "n_shingles long, set_key long, sketch array<long>, retained array<long>", rows)
 
 
 def _may_be_similar(percent: int, a: str, b: str) -> Column:
@@ -129,15 +132,41 @@ def _may_be_similar(percent: int, a: str, b: str) -> Column:
     return (100 + percent) * shared >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
+def union_estimate(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
+    """``shared, size``: of the lowest hashes of the union of two sets, how many both have, and
+    how many are known. Sketches are complete up to their highest hash, or altogether if short."""
+    known = min([x[-1] for x in (a, b) if len(x) == SKETCH], default=np.iinfo(np.int64).max)
+    a, b = a[:np.searchsorted(a, known, "right")], b[:np.searchsorted(b, known, "right")]
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return shared, len(a) + len(b) - shared
+
+
+def least_share(percent: int, size: int) -> float:
+    """The share that :func:`union_estimate` finds at the least in sets ``percent`` similar."""
+    p = percent / 100
+    return p - ERRORS * math.sqrt(p * (1 - p) / max(size, 1))
+
+
 def _similar_pairs(
     candidates: DataFrame, sets: DataFrame, df: DataFrame, percent: int, size: int, id_col: str, text_col: str
 ) -> DataFrame:
     """The pairs ``a, b`` of set keys that are at least ``percent`` similar."""
     spark = df.sparkSession
     path = session.fresh_dir(spark, "similar_pairs")
-    mine = lambda k: sets.select(F.col("set_key").alias(k), F.xxhash64("_id").alias(f"id_{k}"))
-    candidates.join(mine("a"), "a").join(mine("b"), "b").select("a", "b", "id_a", "id_b").write.parquet(f"{path}/candidates")
+
+    @F.arrow_udf("boolean")
+    def may_be_similar(a: pa.Array, b: pa.Array) -> pa.Array:
+        estimates = (union_estimate(x.values.to_numpy(), y.values.to_numpy()) for x, y in zip(a, b))
+        return pa.array([shared >= known * least_share(percent, known) for shared, known in estimates], pa.bool_())
+
+    candidates.write.parquet(f"{path}/candidates")
     candidates = spark.read.parquet(f"{path}/candidates")
+    keys = candidates.select(F.col("a").alias("set_key")).union(candidates.select("b")).distinct()
+    keys = F.broadcast(keys) if keys.count() <= BROADCAST_IDS else keys
+    own = sets.join(keys, "set_key", "left_semi").select("set_key", F.xxhash64("_id").alias("id"), "sketch")
+    candidates.join(own.toDF("a", "id_a", "sketch_a"), "a").join(own.toDF("b", "id_b", "sketch_b"), "b").filter(
+        may_be_similar("sketch_a", "sketch_b")).select("a", "b", "id_a", "id_b").write.parquet(f"{path}/likely")
+    candidates = spark.read.parquet(f"{path}/likely")
 
     # Ids are told apart by hash here: two that share one only mean that a text more is read.
     ids = candidates.select(F.col("id_a").alias("_needed")).union(candidates.select("id_b")).distinct()
@@ -146,8 +175,8 @@ def _similar_pairs(
     needed = df.select(id_col, text_col).join(ids, F.xxhash64(id_col) == F.col("_needed"), "left_semi")
     full = map_texts(needed, id_col, text_col, "set_key long, shingles binary", lambda i, t: (
         [i[w.row0:w.row0 + w.n_docs], *_full_sets(w, size)] for w in words_of(t, lower=True)))
-    full.write.parquet(f"{path}/sets")
-    full = spark.read.parquet(f"{path}/sets").select("set_key", "shingles")
+    full.select("set_key", "shingles").dropDuplicates(["set_key"]).write.parquet(f"{path}/sets")
+    full = spark.read.parquet(f"{path}/sets")
 
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -187,13 +216,13 @@ def _groups(df: DataFrame, percent: int, size: int, id_col: str, text_col: str)
     documents = spark.read.parquet(f"{path}/sketches")
 
     # Equal sets are one from here on; the document with the smallest id stands for them.
-    first = documents.groupBy("set_key").agg(F.min(id_col).alias("_id"))
-    sets = documents.join(
-        first.filter("set_key IS NOT NULL").withColumnRenamed("set_key", "_key"),
-        (F.col("set_key") == F.col("_key")) & (F.col(id_col) == F.col("_id")))
+    documents.filter("set_key IS NOT NULL").groupBy("set_key").agg(
+        F.min(id_col).alias("_id"), *[F.any_value(c).alias(c) for c in ("n_shingles", "sketch", "retained")]).write.parquet(f"{path}/sets")
+    sets = spark.read.parquet(f"{path}/sets")
 
     members = sets.select(
-        F.posexplode("retained").alias("at", "value"), F.col("set_key").alias("key"), F.col("n_shingles").alias("n"))
+        F.posexplode("retained").alias("at", "value"), F.col("set_key").alias("key"),
+        F.col("n_shingles").alias("n")).repartition("value")  # both for the heads and for the join with them
     # The head has the fewest rarer shingles before the value; equal ones are told by key.
     rank = F.shiftleft(F.col("at").cast("long"), 40).bitwiseOR(F.shiftrightunsigned("key", 24))
     lists = members.groupBy("value").agg(
@@ -232,7 +261,7 @@ def _groups(df: DataFrame, percent: int, size: int, id_col: str, text_col: str)
     check(rest.select(*pair).distinct()).write.parquet(f"{path}/links/round=2")
 
     groups = connected_components(spark.read.parquet(f"{path}/links").select("a", "b"))
-    named = first.join(groups, F.col("set_key") == F.col("node"), "left").withColumn(
+    named = sets.select("set_key", "_id").join(groups, F.col("set_key") == F.col("node"), "left").withColumn(
         "component", F.coalesce("component", "set_key"))
     smallest_id = named.groupBy("component").agg(F.min("_id").alias("component_id"))
     named = named.join(smallest_id, "component").select(F.col("set_key").alias("_key"), "component_id")
@@ -252,7 +281,8 @@ def near_duplicates(
     chain of similar texts leads to, and ``kept`` marks the document that has it. Null and
     empty texts are similar to none; rows with equal ids are separate documents that are
     kept together. Rows without an id come after all others and are told apart by their
-    texts; a component of only such rows has a null id. ``df`` is read several times, so it
+    texts; a component of only such rows has a null id. Sketches rule out candidates, which may
+    miss a pair just at the limit, with a chance of about one in 10^9. ``df`` is read several times, so it
     must be a stored table or give the same rows each time.
     """
     return _groups(df, percent, shingle_words, id_col, text_col).select(
@@ -262,10 +292,12 @@ def near_duplicates(
 def drop_near_duplicates(
     df: DataFrame, percent: int = 80, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``df`` that :func:`near_duplicates` keeps, those without an id too. Of
-    these, exact copies of one text are kept together."""
+    """The rows of ``df`` that :func:`near_duplicates` keeps, those without an id too. Of exact
+    copies without an id, which it cannot tell apart, one stays."""
     kept = _groups(df, percent, shingle_words, id_col, text_col).filter("kept").select(F.col("_row").alias("_kept_row"))
-    return df.join(kept, _row_key(id_col, text_col) == F.col("_kept_row"), "left_semi")
+    rows = df.join(kept, _row_key(id_col, text_col) == F.col("_kept_row"), "left_semi")
+    nameless = F.col(id_col).isNull() & F.coalesce(F.col(text_col).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    return rows.filter(~nameless).unionByName(rows.filter(nameless).dropDuplicates([text_col]))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

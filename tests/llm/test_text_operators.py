@@ -16,7 +16,7 @@ from corpus_pipeline import keep_one_of_each_group
 from gradewise.operators.components import connected_components
 from gradewise.llm.license_scan import NOTICES, align, find_notices
 from gradewise.llm.mixing import mix_documents, mixed_sizes
-from gradewise.llm.near_duplicates import near_duplicates
+from gradewise.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from gradewise.llm.packing import pack_documents, plan_sequences
 from gradewise.llm.quality_rules import QualityModel, fit_quality_model, judge_quality, keep_good, train_quality_model
 from gradewise.llm.repeated_passages import remove_repeated_passages
@@ -73,6 +73,12 @@ def test_documents_without_an_id_are_grouped_and_kept(spark):
     assert kept - {2, 3} == {0, 4, 5, 6} and len(kept & {2, 3}) == 1
 
 
+def test_one_of_equal_texts_without_an_id_is_kept(spark):
+    texts = [(None, prose(150, 1))] * 3 + [(None, None)] * 2 + [(None, " ")] * 2 + [(3, prose(150, 2)), (None, prose(150, 2))]
+    kept = drop_near_duplicates(frame(spark, [(i, t, None, "", "", n) for n, (i, t) in enumerate(texts)])).collect()
+    assert len(kept) == 6 and sorted(r.n for r in kept)[-5:] == [3, 4, 5, 6, 7]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "x long, y long")).collect()}
