@@ -53,6 +53,18 @@ def _deliveries(spark, rows):
         [(s, n, f"S{n}", m, m, m, m, m, dt.datetime(2026, 1, day, 12)) for s, n, m, day in rows], MARKS)
 
 
+def test_rows_loaded_later_on_a_completed_day_count(spark, scratch):
+    at = lambda hour, day=1: dt.datetime(2026, 1, day, hour)
+    rows = [(1, 2, "A", *["50"] * 5, at(9)), (2, 2, "B", *["50"] * 5, at(9)), (1, 3, "C", *["60"] * 5, at(15)),
+            (1, 2, "A", *["50"] * 5, at(16)), (3, 2, "D", *["70"] * 5, at(17)), (2, 3, "E", *["20"] * 5, at(8, 2))]
+    counts = lambda: {r["sheet_id"]: (r["total_students"], r["last_loaded_at"].hour) for r in
+                      incremental.read_sheet_reports(spark, scratch).collect()}
+    for n, want in ((2, {1: (1, 9), 2: (1, 9)}), (2, {1: (1, 9), 2: (1, 9)}), (5, {1: (2, 16), 2: (1, 9), 3: (1, 17)}),
+                    (6, {1: (2, 16), 2: (2, 8), 3: (1, 17)})):
+        incremental.update_sheet_reports(spark, spark.createDataFrame(rows[:n], MARKS), scratch)
+        assert counts() == want
+
+
 def test_every_day_has_its_version_and_a_stopped_run_is_done_again(spark, scratch, monkeypatch):
     first = (dt.date(2026, 1, 1) - dt.date(1970, 1, 1)).days
     marks = _deliveries(spark, [
