@@ -34,34 +34,56 @@ def _rare_items(items: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     return placed.filter("n_sets > 1").join(taken, ["set", "slot"]).select("item", "set", "n")
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _distinct_sets(items: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """``set, first, n``, the smallest equal set and the size of each, and the items of those firsts."""
+    items = _stored(items.select("set", "item").distinct(), f"{path}/items")
+    content = [F.count("*").alias("n"), F.bit_xor("item").alias("x"), F.bit_xor(F.xxhash64("item")).alias("y")]
+    contents = items.groupBy("set").agg(*content)
+    first = contents.groupBy("n", "x", "y").agg(F.min("set").alias("first"))
+    equal = _stored(contents.join(first, ["n", "x", "y"]).select("set", "first", "n"), f"{path}/equal")
+    return equal, items.join(equal.filter("set = first").select("set"), "set", "left_semi")
+
+
+def _similar(pairs: DataFrame, items: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b, n_a, n_b`` that are similar, with what they have in common."""
+    return (
+        pairs.distinct().join(items.toDF("a", "item"), "a").join(items.toDF("b", "item"), ["b", "item"])
+        .groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared"))
+        .filter(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))))
+
+
+def similar_set_pairs(items: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """All pairs of different sets that share at least ``percent`` of the items of both.
+
+    Returns ``set, first, n``, which names the smallest equal set for each and its size, and the
+    pairs of such firsts: ``a, b, n_a, n_b, shared`` with ``a < b``. Equal sets are never paired,
+    however many there are; different ones are compared if they share one of their rarest items.
+    """
+    path = session.fresh_dir(items.sparkSession, "similar_set_pairs")
+    equal, items = _distinct_sets(items, path)
+    rare = _stored(_rare_items(items, equal.filter("set = first").select("set", "n"), percent), f"{path}/rare")
+    pairs = rare.toDF("item", "a", "n_a").join(rare.toDF("item", "b", "n_b"), "item").filter(
+        (F.col("a") < F.col("b")) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
+    return equal, _stored(_similar(pairs.select("a", "b", "n_a", "n_b"), items, percent), f"{path}/pairs")
+
+
 def similar_set_groups(items: DataFrame, percent: int) -> DataFrame:
     """``set, group``: sets linked by a chain of pairs that share at least ``percent`` of all
     items of the two together; the group is named by its smallest set.
 
     ``items`` has a long ``set`` and a long ``item``, neither null; repeats count once. An
     empty table gives none."""
-    spark = items.sparkSession
-    path = session.fresh_dir(spark, "similar_sets")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{path}/{name}")
-        return spark.read.parquet(f"{path}/{name}")
-
-    items = stored(items.select("set", "item").distinct(), "items")
-    content = [F.count("*").alias("n"), F.bit_xor("item").alias("x"), F.bit_xor(F.xxhash64("item")).alias("y")]
-    contents = items.groupBy("set").agg(*content)
+    path = session.fresh_dir(items.sparkSession, "similar_sets")
+    stored = lambda df, name: _stored(df, f"{path}/{name}")
     # Equal sets are one from here on; the smallest stands for them.
-    first = contents.groupBy("n", "x", "y").agg(F.min("set").alias("first"))
-    equal = stored(contents.join(first, ["n", "x", "y"]).select("set", "first", "n"), "equal")
+    equal, items = _distinct_sets(items, path)
     sizes = equal.filter("set = first").select("set", "n")
-    items = items.join(sizes.select("set"), "set", "left_semi")
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        return (
-            pairs.distinct().join(items.toDF("a", "item"), "a").join(items.toDF("b", "item"), ["b", "item"])
-            .groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared"))
-            .filter(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared")))
-            .select("a", "b"))
+    similar = lambda pairs: _similar(pairs, items, percent).select("a", "b")
 
     fits = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     rare = _rare_items(items, sizes, percent)
