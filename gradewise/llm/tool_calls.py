@@ -19,20 +19,28 @@ from gradewise import session
 TYPES = {
     "string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict,
 }
+MOST_NESTED = 100  # levels that arguments may have
 _CHECKED = "arguments string, error string, refers array<string>"
 
 
 def canonical_json(value: object) -> str:
-    """The same text for equal values: sorted keys, no spaces, characters as they are."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """The same text for equal values: sorted keys, no spaces, characters as they are. A value
+    that JSON or Unicode text cannot hold, such as NaN or half a character, is a ValueError."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    text.encode()
+    return text
 
 
-def _references(value: object) -> set[str]:
+def _references(value: object, levels: int = MOST_NESTED) -> set[str]:
     if isinstance(value, str):
         return {value[1:]} if value.startswith("$") and len(value) > 1 else set()
     if isinstance(value, dict):
         value = list(value.values())
-    return set().union(*map(_references, value)) if isinstance(value, list) else set()
+    if not isinstance(value, list):
+        return set()
+    if not levels:
+        raise RecursionError
+    return set().union(*(_references(v, levels - 1) for v in value))
 
 
 def check_arguments(name: str | None, text: str | None, schemas: Mapping[str, dict]) -> tuple[str | None, str | None, list[str]]:
@@ -46,7 +54,10 @@ def check_arguments(name: str | None, text: str | None, schemas: Mapping[str, di
         return None, "unknown tool", []
     try:
         value = json.loads(text or "")
-    except (ValueError, RecursionError):
+        refers, canonical = sorted(_references(value)), canonical_json(value)
+    except RecursionError:
+        return None, "arguments are nested too deeply", []
+    except ValueError:
         return None, "arguments are not JSON", []
     if not isinstance(value, dict):
         return None, "arguments are not an object", []
@@ -55,13 +66,15 @@ def check_arguments(name: str | None, text: str | None, schemas: Mapping[str, di
         if key not in value:
             error = error or f"missing {key}"
     for key, given in sorted(value.items()):
-        wanted = schema["properties"].get(key)
+        wanted = schema.get("properties", {}).get(key)
         if wanted is None:
             error = error or f"unexpected {key}"
+        elif wanted.get("type") not in TYPES:
+            error = error or f"the schema gives {key} no known type"
         elif not (isinstance(given, TYPES[wanted["type"]]) and (wanted["type"] == "boolean" or not isinstance(given, bool))):
             if not (isinstance(given, str) and given.startswith("$")):
                 error = error or f"{key} is not of type {wanted['type']}"
-    return canonical_json(value), error, sorted(_references(value))
+    return canonical, error, refers
 
 
 def _levels(calls: DataFrame, path: str) -> DataFrame:

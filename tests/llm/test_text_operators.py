@@ -235,6 +235,20 @@ def test_tool_calls_follow_what_they_need(spark):
     assert json.loads(got[1, "x"].message)["arguments"] == {"a": 1, "b": "$y"}
 
 
+def test_odd_arguments_are_faults_and_stop_nothing(spark):
+    # Arguments made up for the test: half a character, numbers that JSON lacks, deep nesting, an odd schema.
+    schemas = {"add": {"properties": {"a": {"type": "number"}, "c": {"type": "colour"}}}, "bare": {}}
+    given = [("add", '{"a": "\\ud800"}'), ("add", '{"a": NaN}'), ("add", '{"a": 1e999}'), ("add", '{"a": ' + "[" * 1500 + "]" * 1500 + "}"),
+             ("add", '{"a": ' + "[" * 200_000 + "}"), ("add", '{"c": 1}'), ("bare", '{"x": 1}'), ("bare", "{}"), ("add", None), (None, "{}")]
+    calls = spark.createDataFrame([(1, i, f"c{i}", n, a) for i, (n, a) in enumerate(given)],
+                                  "conv_id long, turn long, call_id string, name string, arguments string")
+    got = {r.turn: r for r in link_tool_calls(calls, calls.select("conv_id", "call_id", F.lit("r").alias("content")), schemas).collect()}
+    no_json, deep = "arguments are not JSON", "arguments are nested too deeply"
+    assert [got[i].error for i in range(len(given))] == [
+        no_json, no_json, no_json, deep, deep, "the schema gives c no known type", "unexpected x", None, no_json, "unknown tool"]
+    assert all(json.loads(r.message)["id"] == r.call_id for r in got.values())
+
+
 def test_empty_tables_give_empty_results(spark):
     none = frame(spark, [])
     for result in (
