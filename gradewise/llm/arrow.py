@@ -13,6 +13,11 @@ from pyspark.sql import types as T
 from gradewise.llm.words import words_of
 
 
+def release_memory() -> None:
+    """Give back what earlier tables took. Python processes outlive their tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_texts(
     df: DataFrame,
     id_col: str,
@@ -31,6 +36,7 @@ def map_texts(
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         make = start() if start else rows
         for batch in batches:
             for made in make(batch.column(0), batch.column(1)):
