@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gradewise.llm.arrow import release_memory
 from gradewise.llm.words import Words, ranges, window_hashes, words_of
 
 CHUNK_BYTES = 8 << 20  # text of a chunk, on average
@@ -118,6 +119,7 @@ class PassageFinder:
 
     def _blocks_of(self, docs: pa.Table) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
         """Words, their hashes and the texts' ids, a few megabytes at a time."""
+        release_memory()
         ids = pc.fill_null(docs[self.id_col].cast(pa.int64()), _NO_ID).to_numpy()
         for w in words_of(docs[self.text_col].combine_chunks()):
             yield w, w.hashes(), ids[w.row0:w.row0 + w.n_docs]
@@ -227,8 +229,8 @@ def remove_repeated_passages(
     """Remove every word that lies in ``window`` words which also start in a document with a
     smaller id.
 
-    Returns the columns of ``df`` with the shortened text, ``n_words`` (before) and
-    ``n_removed``. Words are split at white space and compared as they are; white space
+    Returns the columns of ``df`` with the shortened text, then ``n_words`` (before) and
+    ``n_removed``, which take the place of columns of these names. Words are split at white space and compared as they are; white space
     after a removed word goes with it. What repeats is judged on the texts as given, not on
     what is left. A null text becomes empty. Ids are whole numbers; rows with equal ids do
     not take from each other, and rows without one come after all others. An empty table
@@ -236,9 +238,12 @@ def remove_repeated_passages(
     """
     size = df.select(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
     chunks = 1 + size // CHUNK_BYTES
-    finder = PassageFinder(window, chunks, id_col, text_col)
+    finder = PassageFinder(window, chunks, "_id", "_text")
+    columns = [c for c in df.columns if c not in ("n_words", "n_removed")]
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    documents = df.withColumn(text_col, text).withColumn("_chunk", F.pmod(F.xxhash64(id_col, text_col), F.lit(chunks)))
+    documents = df.select(
+        F.struct(id_col, *[c for c in columns if c not in (id_col, text_col)]).alias("_row"), F.col(id_col).alias("_id"),
+        text.alias("_text"), F.pmod(F.xxhash64(F.col(id_col), text), F.lit(chunks)).alias("_chunk"))
     by_chunk = lambda t: t.groupBy("_chunk")
     anchors = by_chunk(documents).applyInArrow(lambda d: finder.send_runs(d), _SENT)
     anchors = anchors.groupBy("_bucket").applyInArrow(lambda b: finder.match_blocks(b), _SENT).filter("length(hashes) > 0")
@@ -247,7 +252,9 @@ def remove_repeated_passages(
     schema = T.StructType([
         *[T.StructField(f.name, f.dataType) for f in documents.drop("_chunk").schema],
         T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    return by_chunk(documents).cogroup(by_chunk(repeated)).applyInArrow(lambda d, r: finder.remove(d, r), schema)
+    shorter = by_chunk(documents).cogroup(by_chunk(repeated)).applyInArrow(lambda d, r: finder.remove(d, r), schema)
+    return shorter.select(
+        *[F.col("_text").alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in columns], "n_words", "n_removed")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

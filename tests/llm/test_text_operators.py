@@ -101,6 +101,16 @@ def test_repeated_passages(spark, window):
     assert got[10].text == TEXTS[10] and got[10]["_text"] == "other"
 
 
+def test_columns_with_clashing_names_come_through(spark):
+    given = frame(spark).selectExpr("n AS n_removed", "text", "_chunk", "doc_id", "'x' AS _row", "n AS _id", "-1 AS n_words")
+    got = remove_repeated_passages(given, 13)
+    assert got.columns == ["text", "_chunk", "doc_id", "_row", "_id", "n_words", "n_removed"]
+    plain = by_id(remove_repeated_passages(frame(spark), 13))
+    for i, r in by_id(got.select("doc_id", *[c for c in got.columns if c != "doc_id"])).items():
+        assert (r.text, r.n_words, r.n_removed) == (plain[i].text, plain[i].n_words, plain[i].n_removed)
+        assert (r["_chunk"], r["_row"], r["_id"]) == ("other", "x", i - 10)
+
+
 def test_quality_counts_and_verdict(spark):
     # Invented examples of good texts, and of bad ones full of symbols.
     good = [(i, prose(200, i), None, "", "", 1) for i in range(100, 160)]
