@@ -26,15 +26,17 @@ def cell_quality(
 ) -> DataFrame:
     """Per group and subject, how many raw text cells are numbers, missing, NaN or
     other text, and how many numbers fall outside ``[low, high]``."""
+    groups = [column(g) for g in group_by]
+    # Each cell is classified once, before its kinds are counted.
+    kinds: list[Column] = []
     aggs: list[Column] = []
     for i, s in enumerate(subjects, start=1):
-        kind = cells.cell_kind(column(s))
-        for k in CELL_KINDS:
-            aggs.append(F.count_if(kind == F.lit(k)).alias(f"n_{k}{i}"))
-        value = cells.coerce_mark(column(s))
+        kind, value = cells.cell_kind(column(s)), cells.coerce_mark(column(s))
         out = (kind == F.lit("number")) & ((value < F.lit(low)) | (value > F.lit(high)))
-        aggs.append(F.count_if(out).alias(f"n_out{i}"))
-    summary = raw.groupBy(*[column(g) for g in group_by]).agg(*aggs)
+        kinds += [kind.alias(f"_kind{i}"), out.alias(f"_out{i}")]
+        aggs += [F.count_if(F.col(f"_kind{i}") == F.lit(k)).alias(f"n_{k}{i}") for k in CELL_KINDS]
+        aggs.append(F.count_if(f"_out{i}").alias(f"n_out{i}"))
+    summary = raw.select(*groups, *kinds).groupBy(*groups).agg(*aggs)
     entries = [
         F.struct(
             F.lit(s).alias("subject"),

@@ -136,12 +136,16 @@ def _with_reports(status: DataFrame, prepared: DataFrame, keep: list[str], pass_
     return joined.select(*keep, "status", *file_reports.REPORT_FIELDS)
 
 
+def _newest_sheets(uploads: DataFrame, prepared: DataFrame) -> DataFrame:
+    """Each folder's newest eligible upload among those stored as lines."""
+    landed = eligible(uploads).join(sheet_text.headers(prepared).select("upload_id"), "upload_id", "left_semi")
+    return latest.newest_per_group(landed, ["folder"], NEWEST)
+
+
 def read_latest_marks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells of each folder's newest eligible landing file, with the folder."""
-    uploads, prepared, status = read_landing(spark, tables_dir)
-    candidates = eligible(status).select("upload_id", "folder", "file_name", "modified_at")
-    newest = latest.newest_per_group(candidates, ["folder"], NEWEST).select("upload_id", "folder")
-    rows = sheet_text.numbered_rows(prepared, newest)
+    uploads, prepared, _ = read_landing(spark, tables_dir)
+    rows = sheet_text.numbered_rows(prepared, _newest_sheets(uploads, prepared).select("upload_id", "folder"))
     return sheet_text.long_cells(rows, ["folder", "upload_id"]).select(
         "folder", "upload_id", "row_no", "position", "column_name", "cell"
     )
@@ -151,10 +155,10 @@ def analyze_latest_in_folder_job(
     spark: SparkSession, tables_dir: str, pass_mark: float = DEFAULT_PASS_MARK
 ) -> DataFrame:
     """For each folder, the status and report of its newest eligible landing file."""
-    _, prepared, status = read_landing(spark, tables_dir)
-    candidates = eligible(status).select("upload_id", "folder", "file_name", "modified_at", "status")
-    newest = latest.newest_per_group(candidates, ["folder"], NEWEST)
-    return _with_reports(newest, prepared, ["folder", "upload_id"], pass_mark)
+    uploads, prepared, _ = read_landing(spark, tables_dir)
+    newest = _newest_sheets(uploads, prepared)
+    prepared = prepared.join(newest.select("upload_id"), "upload_id", "left_semi")
+    return _with_reports(sheet_text.file_status(newest, prepared), prepared, ["folder", "upload_id"], pass_mark)
 
 
 def analyze_newest_in_folders(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import tables
 from frames import TABLES, assert_same, duck
@@ -30,6 +31,20 @@ def test_change_log_holds_each_upload_once(spark, scratch):
     assert first == again > 0
 
 
+def test_change_log_follows_an_upload_that_arrives_late(spark, scratch):
+    uploads, lines = small_class(spark)
+    for name, missing in (("early", 2), ("all", 0)):
+        uploads.filter(f"upload_id <> {missing}").write.parquet(f"{scratch}/{name}/class_uploads.parquet")
+        lines.select("upload_id", "line_no", "student", *[F.col(s).cast("string").alias(s) for s in class_sheets.SUBJECTS]).write.parquet(
+            f"{scratch}/{name}/class_marks.parquet")
+    first = class_sheets.sheet_change_log_job(spark, f"{scratch}/early", f"{scratch}/log").collect()
+    assert {(r.upload_id, r.previous_upload_id) for r in first} == {(3, 1)}
+    want = sorted(class_sheets.sheet_changes(uploads, lines).collect(), key=repr)
+    for _ in range(2):
+        log = class_sheets.sheet_change_log_job(spark, f"{scratch}/all", f"{scratch}/log")
+        assert sorted(log.collect(), key=repr) == want
+
+
 def small_class(spark):
     """Three made-up uploads of one sheet: marks rise by ten, Cy leaves and Di joins."""
     uploads = spark.createDataFrame(
