@@ -101,3 +101,17 @@ def within_radius(queries: DataFrame, index: DataFrame, radius: int = 3) -> Data
     q, x = keyed(queries, "query"), keyed(index, "found")
     near = (q["table"] == x["table"]) & (q["key"] == x["key"]) & (F.bit_count(apart) <= radius) & (first == q["table"])
     return q.join(x, near).select("query", "found", F.bit_count(apart).alias("distance"))
+
+
+def count_near(some: DataFrame, everyone: DataFrame, id_col: str = "doc_id", radius: int = 3) -> DataFrame:
+    """How many other rows of ``everyone`` have a fingerprint within the radius of each row of
+    ``some``, equal ones included: ``id_col, n_near``.
+
+    Both tables have ``id_col`` and ``fingerprint``, and ``everyone`` holds the rows of ``some``.
+    Rows are counted by fingerprint first, so copies of one text are looked up once.
+    """
+    holders = everyone.groupBy(F.col("fingerprint").alias("found")).agg(F.count("*").alias("n"))
+    near = (
+        within_radius(some, everyone, radius).join(holders, "found")
+        .groupBy(F.col("query").alias("fingerprint")).agg((F.sum("n") - 1).alias("n_near")))
+    return some.select(id_col, "fingerprint").join(near, "fingerprint").select(id_col, "n_near")

@@ -8,11 +8,15 @@ the tool's schema, and each call with its result becomes one canonical JSON text
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gradewise import session
 
@@ -20,6 +24,8 @@ TYPES = {
     "string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict,
 }
 MOST_NESTED = 100  # levels that arguments may have
+IN_ONE_TASK = 5_000  # calls and references of a conversation that one task puts in order
+FEW = 100_000  # longer conversations that are looked up in memory
 _CHECKED = "arguments string, error string, refers array<string>"
 
 
@@ -77,9 +83,68 @@ def check_arguments(name: str | None, text: str | None, schemas: Mapping[str, di
     return canonical, error, refers
 
 
+def call_levels(refers: Mapping[str, Sequence[str]]) -> dict[str, int]:
+    """The level of each call of one conversation, from the calls it refers to: 0 if there are
+    none, else one more than the highest of theirs. Calls in a circle, and those that wait for
+    one, are missing; references to unknown calls do not count."""
+    waits, followers = {}, defaultdict(list)
+    for call, needs in refers.items():
+        known = {n for n in needs if n in refers}
+        waits[call] = len(known)
+        for n in known:
+            followers[n].append(call)
+    levels = {call: 0 for call, n in waits.items() if not n}
+    ready = list(levels)
+    for call in ready:  # grows while it is gone through; the last call needed has the highest level
+        for follower in followers[call]:
+            waits[follower] -= 1
+            if not waits[follower]:
+                levels[follower] = levels[call] + 1
+                ready.append(follower)
+    return levels
+
+
 def _levels(calls: DataFrame, path: str) -> DataFrame:
-    """``conv_id, call_id, level``: 0 for calls that refer to none, else one more than the
-    highest level referred to. Calls in a circle, and those that wait for one, are missing."""
+    """``conv_id, call_id, level`` as :func:`call_levels` gives them, for all conversations.
+
+    Tasks go through whole conversations one by one. The few that are too long for that are
+    put in order by joins, one round for each level."""
+    spark = calls.sparkSession
+    calls.groupBy("conv_id").agg(F.sum(F.size("refers") + 1).alias("n")).filter(
+        F.col("n") > IN_ONE_TASK).select("conv_id").write.parquet(f"{path}/long")
+    long = spark.read.parquet(f"{path}/long")
+    n_long = long.count()
+    calls = calls.select("conv_id", "call_id", "refers")
+    schema = T.StructType([*calls.schema.fields[:2], T.StructField("level", T.IntegerType())])
+
+    def in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversation, refers = None, {}
+        for batch in batches:
+            rows = []
+            for conv_id, call_id, needs in zip(*(c.to_pylist() for c in batch.columns)):
+                if conv_id != conversation:
+                    rows += [(conversation, *found) for found in call_levels(refers).items()]
+                    conversation, refers = conv_id, {}
+                refers[call_id] = needs
+            yield as_batch(rows)
+        yield as_batch([(conversation, *found) for found in call_levels(refers).items()])
+
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [(), (), ()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=schema.names)
+
+    types = [f.type for f in to_arrow_schema(schema)]
+    short = calls
+    if n_long:
+        short = calls.join(F.broadcast(long) if n_long <= FEW else long, "conv_id", "left_anti")
+    levels = short.repartition("conv_id").sortWithinPartitions("conv_id").mapInArrow(in_order, schema)
+    if not n_long:
+        return levels
+    return levels.unionByName(_levels_by_rounds(calls.join(long, "conv_id", "left_semi"), path))
+
+
+def _levels_by_rounds(calls: DataFrame, path: str) -> DataFrame:
+    """The same for conversations of any length, by one round of joins for each level."""
     spark = calls.sparkSession
     key = ["conv_id", "call_id"]
     links = calls.select(*key, F.explode("refers").alias("needs"))

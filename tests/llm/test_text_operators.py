@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import json
 import os
+import random
 import zlib
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_one_of_each_group
+from gradewise.llm import tool_calls
 from gradewise.operators.components import connected_components
 from gradewise.llm.license_scan import NOTICES, align, find_notices
 from gradewise.llm.mixing import mix_documents, mixed_sizes
@@ -20,7 +22,7 @@ from gradewise.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from gradewise.llm.packing import pack_documents, plan_sequences
 from gradewise.llm.quality_rules import QualityModel, fit_quality_model, judge_quality, keep_good, train_quality_model
 from gradewise.llm.repeated_passages import remove_repeated_passages
-from gradewise.llm.simhash import fingerprints, within_radius
+from gradewise.llm.simhash import count_near, fingerprints, within_radius
 from gradewise.llm.token_counts import count_tokens
 from gradewise.llm.tool_calls import link_tool_calls
 from gradewise.llm.url_filter import canonical_url, judge_urls
@@ -245,6 +247,57 @@ def test_tool_calls_follow_what_they_need(spark):
     assert json.loads(got[1, "x"].message)["arguments"] == {"a": 1, "b": "$y"}
 
 
+def test_long_chains_and_long_conversations_are_put_in_order(spark, monkeypatch):
+    # Calls made up for the test: a chain of 1,000, the same again, and a few in a circle.
+    schemas = {"next": {"properties": {"a": {"type": "string"}}}}
+    chain = [(c, i, f"k{i}", "next", json.dumps({"a": f"$k{i - 1}"} if i else {})) for c in ("u", "v") for i in range(1000)]
+    circle = [("w", i, f"k{i}", "next", json.dumps({"a": f"$k{(i + 1) % 3}"})) for i in range(3)]
+    columns = "conv_id string, turn int, call_id string, name string, arguments string"
+
+    def levels(rows):
+        calls = spark.createDataFrame(rows, columns)
+        linked = link_tool_calls(calls, calls.selectExpr("conv_id", "call_id", "'r' AS content"), schemas)
+        return {(r.conv_id, r.turn): r.level for r in linked.collect()}
+
+    assert levels(chain + circle) == {(c, i): i for c in ("u", "v") for i in range(1000)} | {("w", i): None for i in range(3)}
+    monkeypatch.setattr(tool_calls, "IN_ONE_TASK", 8)
+    some = chain[:7] + chain[1000:1003] + circle
+    assert levels(some) == {(c, i): i if c != "w" else None for c, i, *_ in some}
+
+
+def test_levels_of_random_calls():
+    draw = random.Random(2)
+    for _ in range(300):
+        n = draw.randrange(1, 9)
+        refers = {str(i): [str(draw.randrange(n + 1)) for _ in range(draw.randrange(3))] for i in range(n)}
+
+        def level(call, above=()):
+            if call in above:
+                return None
+            own = [level(r, (*above, call)) for r in refers[call] if r in refers]
+            return None if None in own else 1 + max(own, default=-1)
+
+        assert tool_calls.call_levels(refers) == {c: x for c in refers if (x := level(c)) is not None}
+
+
+def test_near_fingerprints_are_counted_by_row(spark):
+    own = spark.createDataFrame([(0, 5), (1, 5), (2, 5), (3, 4), (4, 4), (20, -1), (21, 0xFF)], "doc_id long, fingerprint long")
+    assert {r.doc_id: r.n_near for r in count_near(own.filter("doc_id % 20 = 0"), own).collect()} == {0: 4, 20: 0}
+
+
+def test_edited_copies_of_all_notices_are_found(spark):
+    names = list(NOTICES)
+    edited = []
+    for i, name in enumerate(names):
+        own = NOTICES[name].split()
+        edited.append([w.upper() for k, w in enumerate(own) if len(own) < 20 or k % 15 != 7])
+    rows = [(i, prose(40, i) + " " + " ".join(own) + "; " + prose(30, i + 50), None, "", "", 0) for i, own in enumerate(edited)]
+    got = {}
+    for r in find_notices(frame(spark, rows)).collect():
+        got.setdefault(r.doc_id, []).append(r.notice)
+    assert got == {i: [name] for i, name in enumerate(names)}
+
+
 def test_odd_arguments_are_faults_and_stop_nothing(spark):
     # Arguments made up for the test: half a character, numbers that JSON lacks, deep nesting, an odd schema.
     schemas = {"add": {"properties": {"a": {"type": "number"}, "c": {"type": "colour"}}}, "bare": {}}
