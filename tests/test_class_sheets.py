@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import tables
 from frames import TABLES, assert_same, duck
+from gradewise.operators import students
 from gradewise.plans import class_sheets, landing, overviews, sheet_sql, sheets
 
 MORE_TABLES = (*TABLES, "class_uploads", "class_marks", "upload_sources")
@@ -125,3 +126,32 @@ def test_pass_mark_changes_only_what_depends_on_it(spark):
         assert r.subject_wise_average == usual[sheet].subject_wise_average
         assert r.topper_name == usual[sheet].topper_name
     assert sum(r.total_passed for r in strict.values()) < sum(r.total_passed for r in usual.values())
+
+
+def test_ranks_do_not_depend_on_the_size_of_a_group(spark):
+    rows = [(g, i, float(i * 7 % 5), float(i % 3)) for g, n in ((1, 4), (2, 30)) for i in range(n)]
+    df = spark.createDataFrame(rows, "g long, i long, a double, b double")
+    rank = lambda g, value, at: 1 + sum(r[0] == g and r[at] > value for r in rows)
+    want = sorted((g, i, a, b, rank(g, a, 2), rank(g, b, 3)) for g, i, a, b in rows)
+    for large in (0, 10, 100):
+        assert sorted(map(tuple, students.with_ranks(df, ["g"], ["a", "b"], large).collect())) == want
+
+
+def test_rank_changes_move_one_row_for_each_student(spark):
+    """A row for each subject would be five times as many, and all of them are sorted."""
+    uploads = spark.createDataFrame([(1, "f", "a.csv", 1), (2, "f", "a.csv", 2)], "upload_id long, folder string, file_name string, modified_at int")
+    marks = [(u, i, f"s{i}", *[float(i + u)] * 5) for u in (1, 2) for i in range(3)]
+    lines = spark.createDataFrame(marks, "upload_id long, line_no int, student string, " + ", ".join(f"{s} double" for s in class_sheets.SUBJECTS))
+    changes = class_sheets.subject_rank_changes(uploads, lines)
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate") == 1 and plan.index("Generate") < plan.index("Window")
+    assert changes.count() == 15
+
+
+def test_predictions_send_no_row_for_each_subject_to_other_tables(spark):
+    """A row for each subject comes last: joined before, all of them could be broadcast at once."""
+    uploads = spark.createDataFrame([(u, "f", "a.csv", u) for u in (1, 2, 3)], "upload_id long, folder string, file_name string, modified_at int")
+    marks = [(u, i, f"s{i}", *[float(10 * i + u)] * 5) for u in (1, 2, 3) for i in range(3)]
+    lines = spark.createDataFrame(marks, "upload_id long, line_no int, student string, " + ", ".join(f"{s} double" for s in class_sheets.SUBJECTS))
+    found = class_sheets.predict_next_marks(uploads, lines)
+    assert found.count() == 15 and {r.upload_id for r in found.collect()} == {3}
