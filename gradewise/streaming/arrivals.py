@@ -23,8 +23,8 @@ from gradewise.operators import file_reports
 from gradewise.sources import sheet_text, sinks
 
 PATH = ["folder", "file_name"]
-# Files read per micro-batch.
-FILES_PER_BATCH = 64
+# Files read per micro-batch. Sheets are small and a batch has its fixed cost, so many go together.
+FILES_PER_BATCH = 20_000
 # Files count as new whatever their modification time; by default Spark passes over those a
 # week older than the newest one seen.
 MAX_FILE_AGE = "36500d"
