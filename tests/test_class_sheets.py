@@ -148,8 +148,7 @@ def test_rank_changes_move_one_row_for_each_student(spark):
     assert changes.count() == 15
 
 
-def test_predictions_send_no_row_for_each_subject_to_other_tables(spark):
-    """A row for each subject comes last: joined before, all of them could be broadcast at once."""
+def test_predictions_are_for_each_subject_of_the_last_upload(spark):
     uploads = spark.createDataFrame([(u, "f", "a.csv", u) for u in (1, 2, 3)], "upload_id long, folder string, file_name string, modified_at int")
     marks = [(u, i, f"s{i}", *[float(10 * i + u)] * 5) for u in (1, 2, 3) for i in range(3)]
     lines = spark.createDataFrame(marks, "upload_id long, line_no int, student string, " + ", ".join(f"{s} double" for s in class_sheets.SUBJECTS))
