@@ -26,6 +26,23 @@ def test_job_matches_its_sql(spark, scale, job, sql):
     assert_same(job(spark, tables(scale)), duck(tables(scale), MORE_TABLES), sql)
 
 
+def test_report_cards_of_a_large_sheet_are_made_by_many_tasks(spark, scratch):
+    line = {c: F.lit("50") for c in ("biology", "chemistry", "history", "literature")}
+    spark.range(1000).select(
+        F.lit(1).cast("long").alias("sheet_id"), F.col("id").cast("int").alias("line_no"), F.lit("x").alias("student"),
+        (F.col("id") % 100).cast("string").alias("algebra"), *[v.alias(c) for c, v in line.items()],
+        F.current_timestamp().alias("loaded_at")).write.parquet(f"{scratch}/marks.parquet")
+    usual = {c: spark.conf.get(c) for c in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        cards = overviews.report_cards_job(spark, scratch).select("line_no", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for c, value in usual.items():
+            spark.conf.set(c, value)
+    assert len(cards) == 1000 and len({r.task for r in cards}) > 1
+
+
 def test_change_log_holds_each_upload_once(spark, scratch):
     first = class_sheets.sheet_change_log_job(spark, tables("sf0.001"), f"{scratch}/log").count()
     again = class_sheets.sheet_change_log_job(spark, tables("sf0.001"), f"{scratch}/log").count()
