@@ -111,3 +111,15 @@ def test_stream_resumes_without_double_counting(spark, scratch):
     marks.filter(F.col("loaded_at") > F.lit(cut)).write.parquet(f"{source}/part=2")
     run()
     _same(sheet_stream.read_sheet_reports(spark, out), sheets.sheet_reports(spark, d))
+
+
+def test_sessions_are_merged_before_they_are_shuffled(spark, scratch, capsys):
+    marks = read_marks(spark, tables("sf0.001"))
+    marks.limit(200).coalesce(1).write.parquet(f"{scratch}/in")
+    query = sheet_stream.start_watermarked_sheet_reports(
+        spark.readStream.schema(marks.schema).parquet(f"{scratch}/in"), f"{scratch}/out", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    capsys.readouterr()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert plan.rfind("MergingSessions") > plan.find("Exchange") > 0
