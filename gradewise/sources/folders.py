@@ -19,6 +19,17 @@ class NoMarksFiles(FileNotFoundError):
 
 
 CSV_NAMES = "*.[cC][sS][vV]"
+TASKS_PER_CORE = 4  # when only a listing is looked at
+
+
+def _listed_sheets(spark: SparkSession, pattern: str) -> DataFrame:
+    """The CSV files, not empty, of the folders that match ``pattern``, as listed.
+
+    Spark plans a task for every 32 files or so, as if it had to read them. Only the listing is
+    looked at, so a few tasks for each core go through all of them."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", CSV_NAMES).load(pattern).filter("length > 0")
+    return files.select("path", "length", "modificationTime", F.col("_metadata.file_path").alias("file")).coalesce(
+        TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def newest_marks_file(spark: SparkSession, folder: str) -> str:
@@ -30,12 +41,12 @@ def newest_marks_file(spark: SparkSession, folder: str) -> str:
     one without a sheet.
     """
     try:
-        files = spark.read.format("binaryFile").option("pathGlobFilter", CSV_NAMES).load(_literal(folder))
+        sheets = _listed_sheets(spark, _literal(folder))
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         raise FileNotFoundError(f"folder not found: {folder}") from err
-    newest = files.filter("length > 0").agg(F.max(F.struct("modificationTime", "path")).alias("f")).first()["f"]
+    newest = sheets.agg(F.max(F.struct("modificationTime", "path")).alias("f")).first()["f"]
     if newest is None:
         raise NoMarksFiles(f"no marks sheet in {folder}")
     return newest["path"]
@@ -45,11 +56,10 @@ def newest_marks_files(spark: SparkSession, root: str) -> DataFrame:
     """The newest sheet of each folder in ``root``, chosen as :func:`newest_marks_file` does:
     ``folder`` and ``file_name``, ``path``, ``file`` (the path as Spark's file metadata spells
     it) and ``length``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", CSV_NAMES).load(f"{_literal(root)}/*")
     names = F.split("path", "/")
-    sheets = files.filter("length > 0").select(
+    sheets = _listed_sheets(spark, f"{_literal(root)}/*").select(
         F.element_at(names, -2).alias("folder"), F.element_at(names, -1).alias("file_name"),
-        "path", F.col("_metadata.file_path").alias("file"), "length", "modificationTime")
+        "path", "file", "length", "modificationTime")
     return newest_per_group(sheets, ["folder"], ["modificationTime", "file_name"]).drop("modificationTime")
 
 

@@ -7,7 +7,9 @@ import os
 import pytest
 
 from gradewise.plans.landing import analyze_newest_in_folders
-from gradewise.sources.folders import NoMarksFiles, analyze_newest_file, newest_marks_file, read_lines
+from gradewise.sources.folders import (
+    TASKS_PER_CORE, NoMarksFiles, analyze_newest_file, newest_marks_file, newest_marks_files, read_lines,
+)
 from gradewise.sources.sheet_text import lines_of_files
 
 
@@ -55,6 +57,24 @@ def test_newest_sheet_of_every_folder(spark, scratch):
     assert got["class a"]["subject_wise_highest"] == {"Art": 20.0}
 
 
+def test_many_files_are_listed_by_few_tasks(spark, scratch):
+    os.makedirs(f"{scratch}/class")
+    for i in range(400):
+        put(scratch, f"class/{i}.csv", "Name,Art\nAl,90\n", 1_700_000_000 + i)
+    sc, cost = spark.sparkContext, spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "134217728")  # as if each file filled a task
+    try:
+        newest = newest_marks_files(spark, scratch)
+        sc.setJobGroup(scratch, "newest sheets")
+        assert [r["file_name"] for r in newest.collect()] == ["399.csv"]
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", cost)
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) <= TASKS_PER_CORE * sc.defaultParallelism
+
+
 def test_lines_keep_their_order_when_a_file_is_read_in_parts(spark, scratch):
     lines = ["Name,Art"] + [f"S{i},{i}" if i % 7 else "" for i in range(20_001)]
     put(scratch, "large.csv", "\n".join(lines), 1_700_000_000)
