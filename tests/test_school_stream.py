@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,3 +60,55 @@ def test_a_replaced_sheet_leaves_its_schools_report(spark, scratch):
     assert seen == [
         {"North": (1, "S1")}, {"North": (2, "S1")}, {"North": (1, "S2"), "South": (1, "S3")},
         {"North": (1, "S2"), "South": (1, "S3")}, {"South": (1, "S3")}]
+
+
+def made_up_sheets(spark, scratch, n):
+    """Uploads of one school, a file of the stream for each, and a line of marks for each sheet."""
+    at = dt.datetime(2026, 1, 1)
+    schema = "folder string, file_name string, upload_id long, byte_size long, modified_at timestamp"
+    for i in range(n):
+        spark.createDataFrame([("f", f"{i}.csv", i, 9, at)], schema).coalesce(1).write.parquet(f"{scratch}/source/part={i}")
+    marks = spark.createDataFrame(
+        [(i, 2, f"S{i}", *[str(50 + i)] * 5, at) for i in range(n)],
+        "sheet_id long, line_no int, student string, algebra string, biology string, chemistry string, history string, "
+        "literature string, loaded_at timestamp")
+    schools = spark.createDataFrame([(i, "North") for i in range(n)], "upload_id long, school string")
+    return spark.createDataFrame([], schema).schema, schools, marks
+
+
+def test_marks_are_read_once_for_all_batches(spark, scratch):
+    schema, schools, marks = made_up_sheets(spark, scratch, 3)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    got = run(spark, f"{scratch}/source", schema, schools, marks.mapInArrow(counted, marks.schema), scratch)
+    assert [(r.n_sheets, r.total_students, r.topper_name) for r in got.collect()] == [(3, 3, "S2")]
+    assert n_read.value == 3
+
+
+def test_a_batch_done_again_after_a_stop_counts_its_sheets_once(spark, scratch):
+    schema, schools, marks = made_up_sheets(spark, scratch, 3)
+    want = run(spark, f"{scratch}/source", schema, schools, marks, scratch).collect()
+    # The same checkpoint as if the run had been stopped before the last batch was committed.
+    shutil.copytree(f"{scratch}/checkpoint", f"{scratch}/again/checkpoint", ignore=lambda folder, names: [
+        name for name in names if folder.endswith("/commits") and name.strip(".").startswith("2")])
+    shutil.copytree(f"{scratch}/tables", f"{scratch}/again/tables")
+    got = run(spark, f"{scratch}/source", schema, schools, marks, f"{scratch}/again").collect()
+    assert got == want and got[0].n_sheets == 3
+
+
+def test_a_lasting_run_reads_marks_that_are_loaded_with_their_upload(spark, scratch):
+    schema, schools, marks = made_up_sheets(spark, scratch, 2)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/source")
+    query = school_stream.start_school_report_stream(
+        stream, schools, marks, f"{scratch}/tables", f"{scratch}/checkpoint", available_now=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    reports = school_stream.read_school_reports(spark, f"{scratch}/tables").collect()
+    assert [(r.n_sheets, r.topper_name) for r in reports] == [(2, "S1")]
